@@ -346,3 +346,14 @@ def score_history_merge(
     replace_partitions(rows, path, ["as_of"])
     hist = spark.read.parquet(path)
     return hist.where(F.col("as_of") == F.lit(p.as_of).cast("date")).select(*S.VISIBILITY_COLUMNS, "as_of")
+
+
+def search_visibility_scoring(
+    spark: SparkSession, tables_dir: str, as_of: dt.date | None = None, out_dir: str | None = None,
+    jdbc_url: str | None = None,
+) -> DataFrame:
+    """The whole scoring job with stored, resumable stages; returns this run's visibility scores."""
+    from rankwise.plans.scoring_job import run_scoring_job
+
+    out = out_dir or f"{workspace(spark)}/search_visibility_scoring"
+    return run_scoring_job(spark, tables_dir, out, as_of, jdbc_url)

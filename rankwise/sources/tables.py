@@ -57,6 +57,11 @@ class TableSet:
             self._frames[name] = read_table(self.spark, self.base_dir, name, self.validate)
         return self._frames[name]
 
+    def override(self, name: str, df: DataFrame) -> None:
+        """Use ``df`` as table ``name`` (for example rows received so far by a stream)."""
+        self._frames[name] = df
+        self._small.pop(name, None)
+
     def lookup(self, name: str, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
         """Table ``name`` marked for broadcast when its row count is within ``max_rows`` (counted once)."""
         if name not in self._small:
