@@ -1,17 +1,7 @@
-"""Reference SQL (DuckDB dialect) for queries whose result plain SQL can state.
-
-Each ``sql/<query>.sql`` file computes that query's rows from the input tables,
-registered as views under their own names. Tests compare the Spark jobs with them.
-"""
+"""Reference SQL (DuckDB dialect) by query name, for queries whose result plain SQL can state."""
 
 from __future__ import annotations
 
-from importlib import resources
-
-
-def _load() -> dict[str, str]:
-    folder = resources.files("rankwise.plans") / "sql"
-    return {f.name[:-4]: f.read_text() for f in folder.iterdir() if f.name.endswith(".sql")}
-
+from rankwise.plans.reference_sql import ORACLES
 
-ORACLE_SQL: dict[str, str] = _load()
+ORACLE_SQL: dict[str, str] = dict(ORACLES)
