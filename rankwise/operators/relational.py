@@ -51,16 +51,21 @@ def join_null_safe(
 def consecutive_ids(df: DataFrame, order_col: str, id_col: str, partitions: int | None = None) -> DataFrame:
     """Add ``id_col`` = 0-based position of each row in ascending ``order_col`` order.
 
-    Distributed: rows are range-partitioned by the order column, numbered within
-    their partition, and shifted by the row counts of all earlier partitions.
-    Only one count per partition reaches the final join, never the rows.
+    Distributed: rows are range-partitioned by the order column and numbered within
+    their partition; that numbering is checkpointed (range bounds come from a sample and
+    must not change between uses), then shifted by the row counts of all earlier
+    partitions. Only one count per partition is gathered, never the rows.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    from rankwise.sources.sinks import workspace
+
+    spark = df.sparkSession
+    workspace(spark)
+    n = partitions or spark.sparkContext.defaultParallelism
     ranged = df.repartitionByRange(n, order_col).withColumn("_part", F.spark_partition_id())
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(order_col)) - 1
-    )
-    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    ).checkpoint()
+    counts = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
         "_offset",
         F.coalesce(
