@@ -47,7 +47,8 @@ def homepage_counts(locations: DataFrame) -> DataFrame:
 def location_profile(locations: DataFrame, tenants: DataFrame) -> DataFrame:
     """Locations of known tenants with lookup country, effective industry and homepage sharing.
 
-    Keeps name and code for later joins; ``hp_count`` is NULL for a NULL homepage.
+    Keeps name and code for later joins; ``hp_count`` is NULL for a NULL homepage. The
+    canonical homepage (``hp``) and its domain are computed here, once per location.
     """
     ten = tenants.select(F.col("id").alias("tenant_id"), F.col("industry").alias("_tenant_industry"))
     shared = homepage_counts(locations).where(F.col("web").isNotNull())
@@ -65,6 +66,8 @@ def location_profile(locations: DataFrame, tenants: DataFrame) -> DataFrame:
             "web",
             "hp_count",
         )
+        .withColumn("hp", canonical_homepage(F.col("web")))
+        .withColumn("hp_domain", host_domain(url_host(F.col("hp"))))
     )
 
 
@@ -93,6 +96,8 @@ def locate_results(results: DataFrame, profile: DataFrame, tenants: DataFrame) -
         F.col("industry").alias("_loc_industry"),
         F.col("country_lookup").alias("_country_lookup"),
         "web",
+        "hp",
+        "hp_domain",
         F.col("hp_count").alias("_hp_count"),
     )
     ten = tenants.select(F.col("id").alias("tenant_id"), F.col("industry").alias("_tenant_industry"))
@@ -103,7 +108,6 @@ def locate_results(results: DataFrame, profile: DataFrame, tenants: DataFrame) -
             {
                 "industry": F.coalesce("_loc_industry", "_tenant_industry"),
                 "country": F.coalesce("_country_lookup", F.lit(DEFAULT_COUNTRY)),
-                "hp": canonical_homepage(F.col("web")),
                 "hp_count": F.coalesce("_hp_count", F.lit(0).cast("bigint")),
             }
         )
@@ -112,12 +116,11 @@ def locate_results(results: DataFrame, profile: DataFrame, tenants: DataFrame) -
 
 
 def homepage_flags(located: DataFrame, max_shared: int = 3) -> DataFrame:
-    """Add is_hp, hp_domain, is_hp_domain and is_google to located results with URL columns.
+    """Add is_hp, is_hp_domain and is_google to located results with URL columns.
 
     A homepage shared by more than ``max_shared`` locations never counts as this location's own.
     """
-    hp_domain = host_domain(url_host(F.col("hp")))
-    return located.withColumn("hp_domain", hp_domain).withColumns(
+    return located.withColumns(
         {
             "is_hp": flag((F.col("canonical") == F.col("hp")) & (F.col("hp_count") <= max_shared)),
             "is_hp_domain": flag(F.col("domain") == F.col("hp_domain")),
