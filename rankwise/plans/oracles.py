@@ -3,5 +3,6 @@
 from __future__ import annotations
 
 from rankwise.plans.reference_sql import ORACLES
+from rankwise.sources.snapshots import ROW_COUNTS_SQL
 
-ORACLE_SQL: dict[str, str] = dict(ORACLES)
+ORACLE_SQL: dict[str, str] = {**ORACLES, "warehouse_ingest_snapshot": ROW_COUNTS_SQL}

@@ -17,6 +17,7 @@ from rankwise.plans import reports as R
 from rankwise.plans import scores as S
 from rankwise.plans.scoring_plan import ScoringPlan
 from rankwise.sources.sinks import replace_partitions, run_folder, workspace, write_table
+from rankwise.sources.snapshots import snapshot_tables
 
 
 def _plan(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> ScoringPlan:
@@ -357,3 +358,12 @@ def search_visibility_scoring(
 
     out = out_dir or f"{workspace(spark)}/search_visibility_scoring"
     return run_scoring_job(spark, tables_dir, out, as_of, jdbc_url)
+
+
+def warehouse_ingest_snapshot(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Validate all twelve scoring and review inputs and keep one Parquet snapshot of each.
+
+    Snapshots live in a fixed folder (``out_dir`` or ``snapshots`` in the workspace), so a
+    rerun replaces them; returns the row count of every snapshot.
+    """
+    return snapshot_tables(spark, tables_dir, out_dir or f"{workspace(spark)}/snapshots")
