@@ -97,13 +97,26 @@ def tenant_cohort(reviews: DataFrame, by: str, value: str) -> DataFrame:
 
 
 def review_sample(cohort: DataFrame, n: int = 50_000, seed: int = 42) -> DataFrame:
-    """At most ``n`` rows: those with the smallest seeded hash of their id.
+    """At most ``n`` rows: those with the smallest seeded hash of their id (ties by id).
 
     Inclusion depends only on the id and the seed, so any cluster picks the same rows.
-    A top-n by hash keeps at most ``n`` rows per task before the final merge.
+    Hashes are uniform over the 64-bit range, so a cutoff that admits about 1.2 n rows
+    in expectation is computed from the cohort size; every row at or below it is a
+    candidate, and the exact n smallest are taken among the candidates. If too few pass
+    (rare), the cutoff widens. No task ever sorts more than the candidates.
     """
-    h = F.xxhash64(F.lit(seed), F.col("id"))
-    return cohort.orderBy(h, F.col("id")).limit(n)
+    keyed = cohort.withColumn("_h", F.xxhash64(F.lit(seed), F.col("id")))
+    total = keyed.count()
+    if total <= n:
+        return cohort
+    share = min(1.0, (1.2 * n + 6 * n**0.5) / total)
+    while True:
+        cutoff = min(-(2**63) + int(share * 2**64), 2**63 - 1)
+        candidates = keyed.where(F.col("_h") <= F.lit(cutoff))
+        if share >= 1.0 or candidates.count() >= n:
+            break
+        share = min(1.0, share * 2)
+    return candidates.orderBy("_h", "id").limit(n).drop("_h")
 
 
 def review_tokens(cohort: DataFrame, stop_words: Sequence[str] = REVIEW_STOP_WORDS, min_pieces: int = MIN_PIECES) -> DataFrame:

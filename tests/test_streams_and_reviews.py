@@ -84,3 +84,14 @@ def test_top_similar_orders_by_score_then_id(spark, plan):
     assert [(r["id"]) for r in top] == [i for _, i in scores]
     assert [r["row_index"] for r in top] == list(range(len(top)))
     assert all(c is None or c.isascii() for c in (r["comment"] for r in top))
+
+
+@pytest.mark.parametrize("n", [1, 37, 400, 10_000])
+def test_review_sample_is_the_bottom_n_by_seeded_hash(spark, n):
+    from pyspark.sql import functions as F
+
+    cohort = read_table(spark, data_dir("odd"), "reviews").select("id", "comment")
+    got = sorted(r["id"] for r in RV.review_sample(cohort, n, 7).collect())
+    everything = cohort.withColumn("_h", F.xxhash64(F.lit(7), F.col("id"))).orderBy("_h", "id")
+    want = sorted(r["id"] for r in everything.limit(n).collect())
+    assert got == want and len(got) == min(n, cohort.count())
