@@ -169,9 +169,26 @@ def _sparse_rows(bag: DataFrame, size: int) -> DataFrame:
     return grouped.select(to_vector("_entries").alias("features"))
 
 
+# Vocabularies up to this size take the SVD from the Gramian (one aggregation pass, a
+# vocabulary-squared matrix of doubles); larger ones use MLlib's distributed ARPACK solver.
+GRAMIAN_MAX_COLUMNS = 4096
+
+
+def _svd_from_gramian(gram: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Largest k singular values and right singular vectors from A^T A (dropping a null space)."""
+    w, vecs = np.linalg.eigh(gram)
+    order = np.argsort(w)[::-1][:k]
+    w, vecs = w[order], vecs[:, order]
+    tol = (w[0] if len(w) else 0.0) * gram.shape[0] * np.finfo(float).eps * 10
+    keep = w > tol
+    return np.sqrt(w[keep]), vecs[:, keep]
+
+
 def lsi_fit(bag: DataFrame, vocabulary: DataFrame, topics: int = 50) -> tuple[DataFrame, DataFrame]:
     """Truncated SVD of the raw review-by-token count matrix.
 
+    Small vocabularies are solved from the Gramian A^T A (aggregated over the rows in one
+    pass, then an eigen-decomposition); larger ones with MLlib's distributed solver.
     Returns (singular values: topic, singular_value) and (loadings: token, token_id, loadings),
     the right singular vectors with each vector's largest-magnitude entry made positive.
     No centring, weighting or normalisation is applied. Fewer than ``topics`` rows come back
@@ -181,10 +198,14 @@ def lsi_fit(bag: DataFrame, vocabulary: DataFrame, topics: int = 50) -> tuple[Da
     size = vocabulary.count()
     rows = _sparse_rows(bag, size).persist()
     k = min(topics, size)
-    svd = RowMatrix(rows, numCols=size).computeSVD(k, computeU=False)
+    matrix = RowMatrix(rows, numCols=size)
+    if size <= GRAMIAN_MAX_COLUMNS:
+        s, v = _svd_from_gramian(np.asarray(matrix.computeGramianMatrix().toArray()), k)
+    else:
+        svd = matrix.computeSVD(k, computeU=False)
+        s = np.asarray(svd.s.toArray())
+        v = np.asarray(svd.V.toArray()).reshape(size, -1)[:, : len(s)]
     rows.unpersist()
-    s = np.asarray(svd.s.toArray())
-    v = np.asarray(svd.V.toArray()).reshape(size, -1)[:, : len(s)]
     if v.size:
         pivot = np.abs(v).argmax(axis=0)
         signs = np.where(v[pivot, np.arange(v.shape[1])] < 0, -1.0, 1.0)
