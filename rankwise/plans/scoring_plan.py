@@ -12,7 +12,6 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +19,7 @@ from rankwise.plans import enrich as E
 from rankwise.plans import reports as R
 from rankwise.plans import scores as S
 from rankwise.sources.schemas import SCORING_TABLES
+from rankwise.sources.sinks import run_folder, write_table
 from rankwise.sources.tables import TableSet
 
 
@@ -64,8 +64,16 @@ class ScoringPlan:
         return self.tables.lookup(name)
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        """Persist a stage that several later stages read, so it is computed once."""
-        return df.persist(StorageLevel.MEMORY_AND_DISK) if self.persist else df
+        """Store a stage that several later stages read: computed once, lineage cut.
+
+        The stage is written as a Parquet table in a fresh folder of the shared workspace
+        and read back, so later plans start from its files (small plans, cheap
+        re-planning, only the columns they use are read) and a lost executor never forces
+        a recompute from the raw tables.
+        """
+        if not self.persist:
+            return df
+        return write_table(df, run_folder(df.sparkSession, "stages"))
 
     @cached_property
     def as_of(self) -> dt.date:
@@ -175,7 +183,7 @@ class ScoringPlan:
 
     @cached_property
     def search_scores(self) -> DataFrame:
-        return S.search_scores(self.domain_scores)
+        return self._keep(S.search_scores(self.domain_scores))
 
     @cached_property
     def visibility(self) -> DataFrame:
@@ -183,7 +191,7 @@ class ScoringPlan:
 
     @cached_property
     def best(self) -> DataFrame:
-        return S.best_search_scores(self.visibility)
+        return self._keep(S.best_search_scores(self.visibility))
 
     # --- reports ------------------------------------------------------------------------
 
