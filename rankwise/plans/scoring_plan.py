@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,16 +64,20 @@ class ScoringPlan:
         """A small lookup table, broadcast after its row count has been checked."""
         return self.tables.lookup(name)
 
-    def _keep(self, df: DataFrame) -> DataFrame:
-        """Store a stage that several later stages read: computed once, lineage cut.
+    def _keep(self, df: DataFrame, store: bool = True) -> DataFrame:
+        """Keep a stage that several later stages read, so it is computed once.
 
-        The stage is written as a Parquet table in a fresh folder of the shared workspace
-        and read back, so later plans start from its files (small plans, cheap
+        Deep stages are written as a Parquet table in a fresh folder of the shared
+        workspace and read back: later plans start from its files (small plans, cheap
         re-planning, only the columns they use are read) and a lost executor never forces
-        a recompute from the raw tables.
+        a recompute from the raw tables. A stage near the inputs, whose plan is short,
+        can instead be persisted lazily (``store=False``), filled by the first job that
+        needs it.
         """
         if not self.persist:
             return df
+        if not store:
+            return df.persist(StorageLevel.MEMORY_AND_DISK)
         return write_table(df, run_folder(df.sparkSession, "stages"))
 
     @cached_property
@@ -93,7 +98,7 @@ class ScoringPlan:
     def located(self) -> DataFrame:
         """Distinct results with location, URL forms, flags and parsed rating numbers."""
         loc = E.locate_results(self.results, self.profile, self.lookup("tenants"))
-        return self._keep(E.review_numbers(E.homepage_flags(E.url_columns(loc))))
+        return self._keep(E.review_numbers(E.homepage_flags(E.url_columns(loc))), store=False)
 
     @cached_property
     def matched(self) -> DataFrame:
