@@ -28,6 +28,7 @@ def test_drifted_table_fails_before_any_write(spark, tmp_path):
     for name in INPUT_TABLES:
         df = spark.read.parquet(table_path(data_dir("odd"), name))
         if name == "prior_scores":
+            # made-up drift for the test: the score column stored as text
             df = df.withColumn("score", F.col("score").cast("string"))
         df.write.parquet(str(src / f"{name}.parquet"))
     out = tmp_path / "snap"
