@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from rankwise.llm import arrays as A
 
-RUNS = "doc_id long, start int, n int, key long, content long, loops boolean, repeated boolean"
+RUNS = "key long, content long, doc_id long, place long"
 PIECES = "key long, doc_id long, start int, n int, piece binary"
 SPANS = "doc_id long, start int, end int"
 
@@ -83,6 +83,15 @@ def window_runs(values: np.ndarray, bounds: np.ndarray, length: int, gram: int)
     return document[start], start - bounds[document[start]], n, least[start], hashes.of(start, start + n + length - 1), loops
 
 
+def _unpacked(place: int) -> tuple[int, int]:
+    """Start and number of windows of a run.
+
+    Runs are most of what is shuffled, so a run's place is one number: its start, its
+    number of windows, whether it may repeat itself, whether it is known to be repeated.
+    """
+    return place >> 32, (place & 0xFFFFFFFF) >> 2
+
+
 def _runs(windows: Windows) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -103,10 +112,8 @@ def _runs(windows: Windows) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
             repeated = ~first & ((doc > doc[source]) | windows.within)
             # Already decided: any partition will do, so the key's own stays small.
             key = np.where(repeated, A.mix(doc.astype(np.uint64) * np.uint64(31) + start.astype(np.uint64)), key)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(doc), pa.array(start.astype(np.int32)), pa.array(n.astype(np.int32)), pa.array(A.signed(key)), pa.array(A.signed(content)), pa.array(loops & windows.within), pa.array(repeated)],
-                names=["doc_id", "start", "n", "key", "content", "loops", "repeated"],
-            )
+            place = start << 32 | n << 2 | (loops & windows.within) << 1 | repeated
+            yield pa.RecordBatch.from_arrays([pa.array(A.signed(key)), pa.array(A.signed(content)), pa.array(doc), pa.array(place)], names=["key", "content", "doc_id", "place"])
 
     return run
 
@@ -118,17 +125,19 @@ def _pieces(windows: Windows) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out: list[tuple] = []
+            batch = batch.filter(batch.column("runs").is_valid())
             for doc, text, runs in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "runs")), strict=True):
                 data = (text or "").encode()
                 words = data.split() if windows.unit == "words" else None
-                known = [(r["start"], r["start"] + r["n"] + more) for r in runs if r["repeated"]]
+                runs = [(*_unpacked(r["place"]), r["key"], r["repeated"]) for r in runs]
+                known = [(start, start + n + more) for start, n, _, repeated in runs if repeated]
                 if known:
                     for a, b in zip(*A.merged_spans(*np.array(known).T), strict=True):
                         out.append((int(A.signed(A.mix(np.array([doc * 31 + a]).astype(np.uint64)))[0]), doc, int(a), int(b - a), None))
-                for r in runs:
-                    if not r["repeated"]:
-                        a, b = r["start"], r["start"] + r["n"] + more
-                        out.append((r["key"], doc, a, r["n"], data[a:b] if words is None else b" ".join(words[a:b])))
+                for start, n, key, repeated in runs:
+                    if not repeated:
+                        end = start + n + more
+                        out.append((key, doc, start, n, data[start:end] if words is None else b" ".join(words[start:end])))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(x, t) for x, t in zip(zip(*out, strict=True) if out else [()] * 5, (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()), strict=True)],
                 names=["key", "doc_id", "start", "n", "piece"],
@@ -146,22 +155,23 @@ def repeated_spans(docs: DataFrame, windows: Windows, matcher: Callable[[Iterato
     id match nothing; a NULL text is empty.
     """
     docs = docs.select("doc_id", "text")
-    by_content = Window.partitionBy("key", "content").orderBy("doc_id", "start")
-    first = F.first(F.struct("doc_id", "start")).over(by_content)
-    earlier = (F.struct("doc_id", "start") > first) if windows.within else (F.col("doc_id") > first["doc_id"])
+    by_content = Window.partitionBy("key", "content").orderBy("doc_id", "place")
+    if windows.within:
+        earlier = F.row_number().over(by_content) > 1
+    else:
+        earlier = F.col("doc_id") > F.first("doc_id").over(by_content)
     by_key = Window.partitionBy("key")
     runs = (
         docs.mapInArrow(_runs(windows), RUNS)
-        .withColumn("repeated", F.col("repeated") | earlier)
+        .withColumn("repeated", earlier | (F.col("place").bitwiseAND(1) == 1))
         .withColumn("shared", F.min("content").over(by_key) != F.max("content").over(by_key))
-        .where("repeated or shared or loops")
+        .where(F.col("repeated") | F.col("shared") | (F.col("place").bitwiseAND(2) == 2))
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("start", "n", "key", "repeated")).alias("runs"))
+        .agg(F.collect_list(F.struct("place", "key", "repeated")).alias("runs"))
     )
-    # Both joins read one shuffle of the texts: Spark reuses the exchange of equal plans.
+    # Both joins are left joins, so that Spark shuffles the texts once and reuses the exchange.
     spans = (
         docs.join(runs, "doc_id", "left")
-        .where("runs is not null")
         .mapInArrow(_pieces(windows), PIECES)
         .repartition("key")
         .sortWithinPartitions("doc_id", "start")

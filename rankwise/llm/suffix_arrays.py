@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from rankwise.llm import arrays as A
 from rankwise.llm.passages import Windows, repeated_spans
 
-GRAM_BYTES = 32
+GRAM_BYTES = 24
 BATCH_SUFFIXES = 200_000
 
 
