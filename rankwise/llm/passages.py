@@ -147,14 +147,13 @@ def _pieces(windows: Windows) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
 
 
 def repeated_spans(docs: DataFrame, windows: Windows, matcher: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> DataFrame:
-    """(doc_id, text, spans): every document with the spans that earlier windows cover.
+    """``docs`` and their column ``spans``: what earlier windows cover of each document.
 
-    ``docs`` has doc_id and text. Spans are (start, end) in symbols, unordered, and may
+    ``docs`` has doc_id and text, and may have others to carry along. Spans are (start, end) in symbols, unordered, and may
     overlap; NULL where there are none. ``matcher`` gets the partly repeated runs of its
     keys in order of (doc_id, start) and yields the covered spans. Documents without an
     id match nothing; a NULL text is empty.
     """
-    docs = docs.select("doc_id", "text")
     by_content = Window.partitionBy("key", "content").orderBy("doc_id", "place")
     if windows.within:
         earlier = F.row_number().over(by_content) > 1
@@ -162,7 +161,7 @@ def repeated_spans(docs: DataFrame, windows: Windows, matcher: Callable[[Iterato
         earlier = F.col("doc_id") > F.first("doc_id").over(by_content)
     by_key = Window.partitionBy("key")
     runs = (
-        docs.mapInArrow(_runs(windows), RUNS)
+        docs.select("doc_id", "text").mapInArrow(_runs(windows), RUNS)
         .withColumn("repeated", earlier | (F.col("place").bitwiseAND(1) == 1))
         .withColumn("shared", F.min("content").over(by_key) != F.max("content").over(by_key))
         .where(F.col("repeated") | F.col("shared") | (F.col("place").bitwiseAND(2) == 2))

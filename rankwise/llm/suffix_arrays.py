@@ -107,7 +107,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100) -> DataFrame:
     result. Other columns are ignored.
     """
     windows = Windows("bytes", length, min(GRAM_BYTES, length), within=True)
-    found = repeated_spans(docs, windows, _suffix_matcher(length))
+    found = repeated_spans(docs.select("doc_id", "text"), windows, _suffix_matcher(length))
     return found.mapInArrow(_cut, "doc_id long, kept binary, n_removed long, n_spans long")
 
 

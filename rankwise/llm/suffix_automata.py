@@ -12,7 +12,7 @@ automaton to every task instead would compare all documents with all others.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -126,10 +126,10 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     at = int(starts[a + e]) if a + e < b else int(bounds[i + 1])
                 texts.append(b"".join([*kept, raw[at : bounds[i + 1]]]).decode())
                 removed.append(int(sum(e - s for s, e in gone)))
-        yield pa.RecordBatch.from_arrays([ids, pa.array(texts, pa.string()), pa.array(total, pa.int64()), pa.array(removed, pa.int64())], names=["doc_id", "text", "n_words", "n_removed"])
+        yield pa.RecordBatch.from_arrays([ids, batch.column("carried"), pa.array(texts, pa.string()), pa.array(total, pa.int64()), pa.array(removed, pa.int64())], names=["doc_id", "carried", "text", "n_words", "n_removed"])
 
 
-def remove_repeated_passages(docs: DataFrame, length: int = 13) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, length: int = 13, carry: Sequence[str] = ()) -> DataFrame:
     """(doc_id, text, n_words, n_removed): each text without passages of earlier documents.
 
     Words are runs without ASCII white space, compared unchanged. A word goes if it lies
@@ -137,12 +137,14 @@ def remove_repeated_passages(docs: DataFrame, length: int = 13) -> DataFrame:
     passages are judged on the input, and a document never matches itself.
 
     A NULL text becomes empty; documents without an id are kept whole and are no source
-    for others. Rows that repeat an id with the same text get the same result. Other
-    columns are ignored.
+    for others. Rows that repeat an id with the same text get the same result. Of the
+    other columns, those named in ``carry`` are returned too.
     """
     windows = Windows("words", length, min(GRAM_WORDS, length), within=False)
-    found = repeated_spans(docs, windows, _automaton_matcher(length))
-    return found.mapInArrow(_cut, "doc_id long, text string, n_words long, n_removed long")
+    carried = F.struct(*carry) if carry else F.lit(None).cast("boolean")
+    docs = docs.select("doc_id", "text", carried.alias("carried"))
+    cut = repeated_spans(docs, windows, _automaton_matcher(length)).mapInArrow(_cut, f"doc_id long, carried {docs.schema['carried'].dataType.simpleString()}, text string, n_words long, n_removed long")
+    return cut.select("doc_id", "text", "n_words", "n_removed", *[F.col("carried")[c].alias(c) for c in carry])
 
 
 def repeated_passage_report(docs: DataFrame, length: int = 13) -> DataFrame:
