@@ -4,34 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Lookup tables with at most this many rows are broadcast to every task.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting that it holds at most ``max_rows`` rows.
-
-    Past the bound the frame is returned as is and Spark plans a shuffle join
-    (adaptive execution may still broadcast it if its runtime size is small).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Side table for a join onto a large frame: computed once, broadcast if its count is within bound.
-
-    The side is persisted before counting, so the count and the join share one computation.
-    Past the bound it stays a regular (shuffled) join side.
-    """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    return broadcast_if_small(kept, max_rows)
-
 
 def first_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """One row per key: the first by ``order`` (make ``order`` total for a deterministic pick)."""

@@ -27,7 +27,7 @@ from rankwise.functions.urls import (
     strip_scheme,
     url_host,
 )
-from rankwise.operators.relational import bounded_broadcast, first_per_group
+from rankwise.operators.relational import first_per_group
 
 # Source name of map-place listings and the domain their pages live on.
 PLACES_SOURCE = "GOOGLE_PLACES"
@@ -102,7 +102,7 @@ def locate_results(results: DataFrame, profile: DataFrame, tenants: DataFrame) -
     )
     ten = tenants.select(F.col("id").alias("tenant_id"), F.col("industry").alias("_tenant_industry"))
     return (
-        results.join(bounded_broadcast(prof), ["tenant_id", "location_code"], "left")
+        results.join(prof, ["tenant_id", "location_code"], "left")
         .join(ten, "tenant_id", "left")
         .withColumns(
             {
@@ -170,7 +170,7 @@ def listing_matches(located: DataFrame, listings: DataFrame) -> DataFrame:
     by_link = link.isNotNull() & (link.contains(l_url) | l_url.contains(link))
     by_url = (F.length(url) > 3) & (url.contains(l_url) | l_url.contains(url))
     cand = (
-        res.join(bounded_broadcast(lst), "location_id")
+        res.join(lst, "location_id")
         .withColumn("_pass", F.when(by_link, 2).when(by_url, 1))
         .where(F.col("_pass").isNotNull())
     )
@@ -233,7 +233,7 @@ def attach_baselines(df: DataFrame, baselines: DataFrame) -> DataFrame:
         F.lit(True).alias("_b"),
     )
     return (
-        df.join(bounded_broadcast(b), ["industry", "domain"], "left")
+        df.join(b, ["industry", "domain"], "left")
         .withColumns(
             {
                 "is_src2": flag(F.col("_b")),
@@ -403,8 +403,8 @@ def attach_source_weights(
         .agg(F.max("weight").alias("_goog_max"))
     )
     return (
-        df.join(bounded_broadcast(heaviest), ["domain", "country", "industry"], "left")
-        .join(bounded_broadcast(places), ["country", "industry"], "left")
+        df.join(heaviest, ["domain", "country", "industry"], "left")
+        .join(places, ["country", "industry"], "left")
         .withColumns(
             {
                 "dom_src": F.coalesce("_dom_src", F.lit("")),
@@ -433,7 +433,7 @@ def attach_listing_stats(df: DataFrame, stats: DataFrame) -> DataFrame:
         F.lit(True).alias("_s"),
     )
     return (
-        df.join(bounded_broadcast(own), ["location_id", "dom_src"], "left")
+        df.join(own, ["location_id", "dom_src"], "left")
         .withColumns(
             {
                 "sum_srcs": F.when(F.col("_s"), F.col("_ct")).otherwise(F.lit(0).cast("bigint")),

@@ -312,7 +312,8 @@ def best_source_results(top: DataFrame, summary: DataFrame) -> DataFrame:
     )
     keys = ["location_id", "source", "src_rank", "search_term_type"]
     j = top.join(s, keys, "left")
-    return j.where(F.col("rank").isNull() | (F.col("rank") == F.col("_min_rank"))).drop("_min_rank")
+    best = j.where(F.col("rank").isNull() | (F.col("rank") == F.col("_min_rank")))
+    return best.select(*top.columns, "is_my_src_n")
 
 
 def visibility_overview(

@@ -29,7 +29,7 @@ SAMPLE_SEED = 42
 class ReviewPlan:
     """The similar-review search over one set of tables, stage by stage (lazily, memoised)."""
 
-    def __init__(self, tables: TableSet, label: str = RV.DEFAULT_LABEL, topics: int = LSI_TOPICS, sample: bool = False):
+    def __init__(self, tables: TableSet, label: str = RV.DEFAULT_LABEL, topics: int = LSI_TOPICS, sample: int | None = None):
         self.tables = tables
         self.label = label
         self.topics = topics
@@ -42,7 +42,7 @@ class ReviewPlan:
     @cached_property
     def cohort(self) -> DataFrame:
         c = RV.review_cohort(self.tables["reviews"])
-        return RV.review_sample(c, SAMPLE_SIZE, SAMPLE_SEED) if self.sample else c
+        return RV.review_sample(c, self.sample, SAMPLE_SEED) if self.sample is not None else c
 
     @cached_property
     def tokens(self) -> DataFrame:
@@ -140,13 +140,15 @@ def review_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ReviewPlan.from_path(spark, tables_dir).similarity
 
 
-def similar_review_search(spark: SparkSession, tables_dir: str, out_dir: str | None = None, k: int = TOP_K) -> DataFrame:
+def similar_review_search(spark: SparkSession, tables_dir: str, out_dir: str | None = None, k: int = TOP_K, sample: int | None = SAMPLE_SIZE) -> DataFrame:
     """Whole job: cohort, seeded sample, LSI fit, seed query, the k nearest reviews.
 
+    At most ``sample`` reviews of the cohort are searched; None searches all of them.
+
     Writes the matches as headed CSV and the term loadings as a table under ``out_dir``.
     """
     out = out_dir or run_folder(spark, "similar_review_search")
-    p = ReviewPlan.from_path(spark, tables_dir, sample=True)
+    p = ReviewPlan.from_path(spark, tables_dir, sample=sample)
     matches = RV.top_similar(p.similarity, p.tables["reviews"], k)
     stored = write_table(matches, f"{out}/matches_table")
     RV.write_matches_csv(stored, f"{out}/matches_csv")
@@ -158,9 +160,10 @@ def approx_similar_reviews(spark: SparkSession, tables_dir: str, k: int = TOP_K,
     """Approximate top-k by random-projection LSH over unit topic vectors, scored by exact cosine.
 
     On unit vectors Euclidean distance orders like cosine; the LSH probe only looks at
-    reviews sharing a hash bucket with the query.
+    reviews sharing a hash bucket with the query. It searches the same sample as
+    ``similar_review_search``.
     """
-    p = ReviewPlan.from_path(spark, tables_dir)
+    p = ReviewPlan.from_path(spark, tables_dir, sample=SAMPLE_SIZE)
     norm = F.sqrt(F.aggregate(F.transform("vector", lambda a: a * a), F.lit(0.0), lambda acc, x: acc + x))
     unit = p.vectors.where(norm > 0).select(
         "id", array_to_vector(F.transform("vector", lambda a: a / norm)).alias("features")

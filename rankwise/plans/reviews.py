@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rankwise.functions.parsing import ascii_only
-from rankwise.operators.relational import bounded_broadcast, consecutive_ids
+from rankwise.operators.relational import consecutive_ids
 
 # Cohort rules of the physician-review study: the industry kept, words that mark other care
 # types in a location name or comment, tenants left out and tenant types left out.
@@ -148,7 +148,7 @@ def token_vocabulary(tokens: DataFrame, min_count: int = 2) -> DataFrame:
 
 def bag_of_words(tokens: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Count of each vocabulary token in each review; other tokens are ignored."""
-    vocab = bounded_broadcast(vocabulary.select("token", "token_id"))
+    vocab = vocabulary.select("token", "token_id")
     return (
         tokens.select("id", F.explode("tokens").alias("token"))
         .join(vocab, "token")
@@ -169,26 +169,9 @@ def _sparse_rows(bag: DataFrame, size: int) -> DataFrame:
     return grouped.select(to_vector("_entries").alias("features"))
 
 
-# Vocabularies up to this size take the SVD from the Gramian (one aggregation pass, a
-# vocabulary-squared matrix of doubles); larger ones use MLlib's distributed ARPACK solver.
-GRAMIAN_MAX_COLUMNS = 4096
-
-
-def _svd_from_gramian(gram: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Largest k singular values and right singular vectors from A^T A (dropping a null space)."""
-    w, vecs = np.linalg.eigh(gram)
-    order = np.argsort(w)[::-1][:k]
-    w, vecs = w[order], vecs[:, order]
-    tol = (w[0] if len(w) else 0.0) * gram.shape[0] * np.finfo(float).eps * 10
-    keep = w > tol
-    return np.sqrt(w[keep]), vecs[:, keep]
-
-
 def lsi_fit(bag: DataFrame, vocabulary: DataFrame, topics: int = 50) -> tuple[DataFrame, DataFrame]:
     """Truncated SVD of the raw review-by-token count matrix.
 
-    Small vocabularies are solved from the Gramian A^T A (aggregated over the rows in one
-    pass, then an eigen-decomposition); larger ones with MLlib's distributed solver.
     Returns (singular values: topic, singular_value) and (loadings: token, token_id, loadings),
     the right singular vectors with each vector's largest-magnitude entry made positive.
     No centring, weighting or normalisation is applied. Fewer than ``topics`` rows come back
@@ -199,12 +182,9 @@ def lsi_fit(bag: DataFrame, vocabulary: DataFrame, topics: int = 50) -> tuple[Da
     rows = _sparse_rows(bag, size).persist()
     k = min(topics, size)
     matrix = RowMatrix(rows, numCols=size)
-    if size <= GRAMIAN_MAX_COLUMNS:
-        s, v = _svd_from_gramian(np.asarray(matrix.computeGramianMatrix().toArray()), k)
-    else:
-        svd = matrix.computeSVD(k, computeU=False)
-        s = np.asarray(svd.s.toArray())
-        v = np.asarray(svd.V.toArray()).reshape(size, -1)[:, : len(s)]
+    svd = matrix.computeSVD(k, computeU=False)
+    s = np.asarray(svd.s.toArray())
+    v = np.asarray(svd.V.toArray()).reshape(size, -1)[:, : len(s)]
     rows.unpersist()
     if v.size:
         pivot = np.abs(v).argmax(axis=0)
@@ -243,7 +223,7 @@ def _sum_arrays(col: Column, width: int) -> Column:
 
 def project_counts(bag: DataFrame, loadings: DataFrame, key: str, width: int) -> DataFrame:
     """Counts times term loadings: one ``width``-vector per ``key``, summed over its tokens."""
-    lo = bounded_broadcast(loadings.select("token_id", "loadings"))
+    lo = loadings.select("token_id", "loadings")
     scaled = bag.join(lo, "token_id").select(
         key, F.transform("loadings", lambda x: x * F.col("n")).alias("_v")
     )
@@ -275,10 +255,18 @@ def seed_query(annotations: DataFrame, vocabulary: DataFrame, label: str = DEFAU
 
 
 def keyword_seed(tokens: DataFrame, vocabulary: DataFrame, keyword: str) -> DataFrame:
-    """The vocabulary counts of the smallest-id review whose tokens include ``keyword``."""
+    """The vocabulary counts of the smallest-id review whose vocabulary tokens include ``keyword``.
+
+    No rows when no review has it, or when the vocabulary lacks it as too rare.
+    """
     vocab = vocabulary.select("token", "token_id")
     kept = tokens.select("id", F.filter("tokens", lambda t: t.isNotNull()).alias("tokens"))
-    first = kept.where(F.array_contains("tokens", keyword)).agg(F.min("id").alias("id"))
+    first = (
+        kept.where(F.array_contains("tokens", keyword))
+        .select("id", F.lit(keyword).alias("token"))
+        .join(vocab, "token", "left_semi")
+        .agg(F.min("id").alias("id"))
+    )
     return (
         kept.join(first, "id")
         .select("id", F.explode("tokens").alias("token"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankwise.functions.parsing import flag
-from rankwise.operators.relational import bounded_broadcast, first_per_group, join_null_safe
+from rankwise.operators.relational import first_per_group, join_null_safe
 from rankwise.plans.enrich import PLACES_SOURCE
 
 SLOT_COLUMNS = [
@@ -126,10 +126,10 @@ def score_inputs(
         F.col("created_date").alias("_s_created"),
     )
     out = (
-        enriched.join(bounded_broadcast(g2), ["location_id", "is_google"], "left")
+        enriched.join(g2, ["location_id", "is_google"], "left")
         .join(sw, ["src", "industry", "country"], "left")
-        .join(bounded_broadcast(dw), ["industry", "domain", "country"], "left")
-        .join(bounded_broadcast(summ), "url", "left")
+        .join(dw, ["industry", "domain", "country"], "left")
+        .join(summ, "url", "left")
     )
     weight = F.coalesce("_g_weight", "_sw_weight")
     return out.withColumns(
@@ -342,7 +342,7 @@ def domain_scores(scored: DataFrame, locations: DataFrame) -> DataFrame:
         "tenant_id",
         flag(F.col("web").isNull()).alias("_no_web"),
     )
-    s = scored.where(F.col("rank") >= 0).join(bounded_broadcast(loc), "location_id", "left")
+    s = scored.where(F.col("rank") >= 0).join(loc, "location_id", "left")
     h, g, d = F.col("is_hp"), F.col("is_google"), F.col("is_hp_domain")
     w_rank, me = F.col("w_rank"), F.col("net_me_not_me")
     src = F.col("w_src") * F.col("net_ct") * F.col("net_rating") * me * w_rank
@@ -433,7 +433,7 @@ def visibility_scores(searches: DataFrame, prior_scores: DataFrame) -> DataFrame
     """Each search's visibility score, its hundreds bucket and the 95/5 blended reputation score."""
     prior = prior_scores.select(F.col("id").alias("location_id"), F.col("score").alias("_prior"))
     out = (
-        searches.join(bounded_broadcast(prior), "location_id", "left")
+        searches.join(prior, "location_id", "left")
         .withColumn("serp_score", serp_score(F.col("tot_score")))
         .withColumn("serp_score_gp", F.round(F.col("serp_score"), -2).cast("int"))
         .withColumn("old_rep_score", F.col("_prior") * 1000)

@@ -115,7 +115,7 @@ def source_domain_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def result_baselines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _plan(spark, tables_dir).enriched.select(
+    return _plan(spark, tables_dir).rated.select(
         "id", "is_src2", "src_base_rating", "src_base_reviews", "src_avg_rank"
     )
 
@@ -263,7 +263,7 @@ def location_max_score(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def location_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.count_by(_plan(spark, tables_dir).enriched, "location_id")
+    return R.count_by(_plan(spark, tables_dir).located, "location_id")
 
 
 def term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,6 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,25 +59,15 @@ class ScoringPlan:
     def t(self, name: str) -> DataFrame:
         return self.tables[name]
 
-    def lookup(self, name: str) -> DataFrame:
-        """A small lookup table, broadcast after its row count has been checked."""
-        return self.tables.lookup(name)
+    def _keep(self, df: DataFrame) -> DataFrame:
+        """Store a stage that several later stages read, so it is computed once.
 
-    def _keep(self, df: DataFrame, store: bool = True) -> DataFrame:
-        """Keep a stage that several later stages read, so it is computed once.
-
-        Deep stages are written as a Parquet table in a fresh folder of the shared
-        workspace and read back: later plans start from its files (small plans, cheap
-        re-planning, only the columns they use are read) and a lost executor never forces
-        a recompute from the raw tables. A stage near the inputs, whose plan is short,
-        can instead be persisted lazily (``store=False``), filled by the first job that
-        needs it.
+        It becomes a Parquet table in a fresh folder of the shared workspace: later plans
+        start from its files, a lost executor never forces a recompute from the raw tables,
+        and no later run sees it. A job that stores its stages itself passes
+        ``persist=False``.
         """
-        if not self.persist:
-            return df
-        if not store:
-            return df.persist(StorageLevel.MEMORY_AND_DISK)
-        return write_table(df, run_folder(df.sparkSession, "stages"))
+        return write_table(df, run_folder(df.sparkSession, "stages")) if self.persist else df
 
     @cached_property
     def as_of(self) -> dt.date:
@@ -92,13 +81,13 @@ class ScoringPlan:
 
     @cached_property
     def profile(self) -> DataFrame:
-        return E.location_profile(self.t("business_locations"), self.lookup("tenants"))
+        return E.location_profile(self.t("business_locations"), self.t("tenants"))
 
     @cached_property
     def located(self) -> DataFrame:
         """Distinct results with location, URL forms, flags and parsed rating numbers."""
-        loc = E.locate_results(self.results, self.profile, self.lookup("tenants"))
-        return self._keep(E.review_numbers(E.homepage_flags(E.url_columns(loc))), store=False)
+        loc = E.locate_results(self.results, self.profile, self.t("tenants"))
+        return self._keep(E.review_numbers(E.homepage_flags(E.url_columns(loc))))
 
     @cached_property
     def matched(self) -> DataFrame:
@@ -108,6 +97,11 @@ class ScoringPlan:
     def baselines(self) -> DataFrame:
         return E.domain_baselines(self.located)
 
+    @cached_property
+    def rated(self) -> DataFrame:
+        """Matched results with the review baselines of their domains."""
+        return E.attach_baselines(self.matched, self.baselines)
+
     @cached_property
     def latest(self) -> DataFrame:
         return E.latest_summaries(self.t("rating_summaries"))
@@ -118,9 +112,9 @@ class ScoringPlan:
             E.listing_profile(
                 self.t("source_listings"),
                 self.t("business_locations"),
-                self.lookup("tenants"),
+                self.t("tenants"),
                 self.profile,
-                self.lookup("source_weights"),
+                self.t("source_weights"),
                 self.latest,
                 self.located,
             )
@@ -145,8 +139,7 @@ class ScoringPlan:
     @cached_property
     def enriched(self) -> DataFrame:
         """The full enriched result row (a superset of the published enriched columns)."""
-        e = E.attach_baselines(self.matched, self.baselines)
-        e = E.attach_source_weights(e, self.source_domains, self.places_domain, self.places_source)
+        e = E.attach_source_weights(self.rated, self.source_domains, self.places_domain, self.places_source)
         e = E.attach_listing_stats(e, self.listing_stats)
         return self._keep(E.listing_match_score(e))
 
@@ -154,11 +147,11 @@ class ScoringPlan:
 
     @cached_property
     def google_stats(self) -> DataFrame:
-        return S.google_listing_stats(self.t("source_listings"), self.latest, self.profile, self.lookup("source_weights"))
+        return S.google_listing_stats(self.t("source_listings"), self.latest, self.profile, self.t("source_weights"))
 
     @cached_property
     def score_inputs(self) -> DataFrame:
-        return S.score_inputs(self.enriched, self.google_stats, self.lookup("source_weights"), self.domain_weights, self.latest)
+        return S.score_inputs(self.enriched, self.google_stats, self.t("source_weights"), self.domain_weights, self.latest)
 
     @cached_property
     def observed_slots(self) -> DataFrame:
@@ -180,7 +173,7 @@ class ScoringPlan:
 
     @cached_property
     def scored_slots(self) -> DataFrame:
-        return self._keep(S.score_slots(self.slots, self.lookup("position_weights"), self.lookup("bad_domains")))
+        return self._keep(S.score_slots(self.slots, self.t("position_weights"), self.t("bad_domains")))
 
     @cached_property
     def domain_scores(self) -> DataFrame:
@@ -214,7 +207,7 @@ class ScoringPlan:
 
     @cached_property
     def search_summary(self) -> DataFrame:
-        return R.search_summary(self.enriched, self.lookup("bad_domains"), self.places_domain)
+        return R.search_summary(self.matched, self.t("bad_domains"), self.places_domain)
 
     @cached_property
     def location_source_rank(self) -> DataFrame:
@@ -238,7 +231,7 @@ class ScoringPlan:
 
     @cached_property
     def observed_urls(self) -> DataFrame:
-        return R.observed_urls(self.enriched, self.as_of)
+        return R.observed_urls(self.rated, self.as_of)
 
     @cached_property
     def homepage_rank(self) -> DataFrame:

@@ -6,7 +6,6 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rankwise.operators.relational import BROADCAST_MAX_ROWS, broadcast_if_small
 from rankwise.sources.schemas import SCHEMAS
 
 
@@ -50,7 +49,6 @@ class TableSet:
         self.base_dir = base_dir
         self.validate = validate
         self._frames: dict[str, DataFrame] = {}
-        self._small: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
@@ -60,13 +58,6 @@ class TableSet:
     def override(self, name: str, df: DataFrame) -> None:
         """Use ``df`` as table ``name`` (for example rows received so far by a stream)."""
         self._frames[name] = df
-        self._small.pop(name, None)
-
-    def lookup(self, name: str, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-        """Table ``name`` marked for broadcast when its row count is within ``max_rows`` (counted once)."""
-        if name not in self._small:
-            self._small[name] = broadcast_if_small(self[name], max_rows)
-        return self._small[name]
 
     def check(self, names: Iterable[str]) -> None:
         """Validate every named table now, so a bad input fails before any write."""
