@@ -52,11 +52,12 @@ class Template:
     bounds: np.ndarray
 
 
-def read_template(data: np.ndarray, bounds: np.ndarray) -> Template:
+def read_template(data: np.ndarray, bounds: np.ndarray, new_sentence: bool = True) -> Template:
     """Words are runs of letters and digits, in lower case.
 
     Words that begin with a digit are numbers, a unit is one of ``UNITS`` after a number,
-    and a capitalised word inside a sentence is a name.
+    and a capitalised word inside a sentence is a name. ``new_sentence``: whether a
+    document's first word begins a sentence.
     """
     starts, ends, words = A.word_bounds(data, bounds, _SEPARATOR)
     lower = _LOWER[data]
@@ -70,7 +71,7 @@ def read_template(data: np.ndarray, bounds: np.ndarray) -> Template:
     capital = (lower[starts] != first) | (lower[np.minimum(starts + 1, len(data) - 1)] != data[np.minimum(starts + 1, len(data) - 1)]) & (first == 0xC3)
     stops = np.r_[0, np.cumsum(_STOP[data])]
     begins = stops[starts] > stops[np.r_[0, ends[:-1]][: len(starts)]]
-    begins[words[:-1][np.diff(words) > 0]] = True
+    begins[words[:-1][np.diff(words) > 0]] = new_sentence
     name = capital & ~begins
     tokens = np.where(number, _NUMBER, np.where(unit, _UNIT, np.where(name, _NAME, values)))
     return Template(tokens, values, number | unit | name, words)
@@ -94,11 +95,15 @@ def build_block(items: pa.Table) -> BenchmarkBlock:
     """An item shorter than a window is one window. At least half of a window's tokens must be words."""
     ids, found = items.column("item_id").to_numpy(), {}
     for first, data, bounds in A.text_chunks(items.column("text").combine_chunks()):
-        template = read_template(data, bounds)
-        length = np.diff(template.bounds)
-        for size in np.unique(np.minimum(length[length > 0], WINDOW)).tolist():
+        usual, quoted = read_template(data, bounds), read_template(data, bounds, new_sentence=False)
+        length = np.diff(usual.bounds)
+        sizes = np.unique(np.minimum(length[length > 0], WINDOW)).tolist()
+        # A document may hold an item in the middle of a sentence, where its first word looks like a name.
+        for size, template in [(size, template) for size in sizes for template in (usual, quoted)]:
             hashes, start, owner = _windows(template, size)
             own = np.minimum(length[owner], WINDOW) == size
+            if template is quoted:
+                own &= (start == usual.bounds[owner]) & (quoted.tokens[start] != usual.tokens[start])
             words = np.r_[0, np.cumsum(~template.slots)]
             own &= 2 * (words[start + size] - words[start]) >= size
             at = start[own, None] + np.arange(size)
