@@ -21,10 +21,20 @@ from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+from rankwise.llm.arrays import merged_spans
+
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 LEARNED_ROLE = "assistant"
 
+# Tokens and offsets take many times the text's memory: a task holds them for about this much text at once.
+BATCH_CHARS = 1 << 20
+
 FORMATTED = "conv_id long, formatted string, token_ids array<int>, token_starts array<int>, token_ends array<int>, loss_mask array<boolean>"
+_NUMBERS = pa.list_(pa.int32())
+FORMATTED_TYPES = {"conv_id": pa.int64(), "formatted": pa.string(), "token_ids": _NUMBERS, "token_starts": _NUMBERS, "token_ends": _NUMBERS, "loss_mask": pa.list_(pa.bool_())}
+
+REPORT = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+REPORT_TYPES = {"conv_id": pa.int64(), "n_turns": pa.int64(), "turns_sha256": pa.string(), "loss_chars": pa.int64(), "loss_sha256": pa.string(), "formatted_chars": pa.int64()}
 
 
 def escape(text: str) -> str:
@@ -62,23 +72,27 @@ def mask_tokens(starts: np.ndarray, ends: np.ndarray, spans: np.ndarray) -> np.n
     return (spans[next_span, 0] < ends) & (starts < spans[next_span, 1])
 
 
+def _record_batch(rows: list[tuple], types: dict[str, pa.DataType]) -> pa.RecordBatch:
+    columns = zip(*rows, strict=True) if rows else [()] * len(types)
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types.values(), strict=True)], names=list(types))
+
+
 def _formatter(tokenizer_json: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer.from_str(tokenizer_json)
         tokenizer.add_special_tokens([AddedToken(mark, special=True, normalized=False) for mark in (TURN, TEXT, END)])
         for batch in batches:
-            turns = [[(t["role"] or "", t["text"] or "") for t in c] for c in batch.column("turns").to_pylist()]
-            rendered = [render(c) for c in turns]
-            rows = []
-            for (formatted, spans), code in zip(rendered, tokenizer.encode_batch([r[0] for r in rendered], add_special_tokens=False), strict=True):
+            rows, size = [], 0
+            for conversation, turns in zip(batch.column("conv_id").to_pylist(), batch.column("turns"), strict=True):
+                formatted, spans = render([(t["role"] or "", t["text"] or "") for t in turns.as_py()])
+                code = tokenizer.encode(formatted, add_special_tokens=False)
                 starts, ends = np.array(code.offsets, np.int32).reshape(-1, 2).T
-                rows.append((formatted, code.ids, starts, ends, mask_tokens(starts, ends, spans)))
-            columns = list(zip(*rows, strict=True)) if rows else [()] * 5
-            numbers = pa.list_(pa.int32())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("conv_id"), *(pa.array(c, t) for c, t in zip(columns, (pa.string(), numbers, numbers, numbers, pa.list_(pa.bool_())), strict=True))],
-                names=["conv_id", "formatted", "token_ids", "token_starts", "token_ends", "loss_mask"],
-            )
+                rows.append((conversation, formatted, np.array(code.ids, np.int32), starts, ends, mask_tokens(starts, ends, spans)))
+                size += len(formatted)
+                if size > BATCH_CHARS:
+                    yield _record_batch(rows, FORMATTED_TYPES)
+                    rows, size = [], 0
+            yield _record_batch(rows, FORMATTED_TYPES)
 
     return run
 
@@ -102,27 +116,24 @@ def format_conversations(turns: DataFrame, tokenizer_file: str | None = None) ->
     return conversations.mapInArrow(_formatter(tokenizer.to_str()), FORMATTED)
 
 
+def learned_text(formatted: str, starts: np.ndarray, ends: np.ndarray, mask: np.ndarray) -> str:
+    """The text under the mask; tokens that share a character count it once."""
+    spans = merged_spans(starts[mask], ends[mask])
+    return unescape("".join(formatted[start:end] for start, end in zip(*(s.tolist() for s in spans), strict=True)))
+
+
 def _read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
-        for formatted, starts, ends, mask in zip(*(batch.column(c).to_pylist() for c in ("formatted", "token_starts", "token_ends", "loss_mask")), strict=True):
+        for conversation, formatted, *tokens in zip(*(batch.column(c) for c in ("conv_id", "formatted", "token_starts", "token_ends", "loss_mask")), strict=True):
+            formatted = formatted.as_py()
             turns = read_turns(formatted)
             told = hashlib.sha256("".join(f"{role}\n{text}\n" for role, text in turns).encode())
-            parts, at = [], 0
-            for start, end in ((s, e) for s, e, learned in zip(starts, ends, mask, strict=True) if learned):
-                if end > at:  # tokens that share a character have the same offsets
-                    parts.append(formatted[max(start, at) : end])
-                    at = end
-            learned = unescape("".join(parts))
-            rows.append((len(turns), told.hexdigest(), len(learned), hashlib.sha256(learned.encode()).hexdigest(), len(formatted)))
-        columns = list(zip(*rows, strict=True)) if rows else [()] * 5
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("conv_id"), *(pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()), strict=True))],
-            names=["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"],
-        )
+            learned = learned_text(formatted, *(t.values.to_numpy(zero_copy_only=False) for t in tokens))
+            rows.append((conversation.as_py(), len(turns), told.hexdigest(), len(learned), hashlib.sha256(learned.encode()).hexdigest(), len(formatted)))
+        yield _record_batch(rows, REPORT_TYPES)
 
 
 def chat_format_report(turns: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """Digests of what the formatted conversations hold: all turns, and the text under the loss mask."""
-    report = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
-    return format_conversations(turns, tokenizer_file).mapInArrow(_read_back, report)
+    return format_conversations(turns, tokenizer_file).mapInArrow(_read_back, REPORT)
