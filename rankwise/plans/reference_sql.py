@@ -453,6 +453,67 @@ JOIN latest sm ON sm.url = s.url
 WHERE b.tenant_id IN (SELECT tenant_id FROM serp_results)
 """
 
+RESULT_MOVEMENTS_SQL = SCORING_CTES + """
+, pg AS (
+  SELECT location_id, search_term_type, term, search_date, canonical AS page, min(rank) AS rank
+  FROM f WHERE location_id IS NOT NULL AND url IS NOT NULL GROUP BY ALL),
+pr AS (
+  SELECT a.location_id, a.search_term_type, a.term, a.search_date, max(b.search_date) AS previous_date
+  FROM (SELECT DISTINCT location_id, search_term_type, term, search_date FROM pg) a
+  JOIN (SELECT DISTINCT location_id, search_term_type, term, search_date FROM pg) b
+    USING (location_id, search_term_type, term) WHERE b.search_date < a.search_date GROUP BY ALL),
+cur AS (SELECT pr.*, pg.page, pg.rank FROM pr JOIN pg USING (location_id, search_term_type, term, search_date)),
+old AS (
+  SELECT pr.*, pg.page, pg.rank FROM pr JOIN pg ON pg.location_id = pr.location_id AND pg.term = pr.term
+    AND pg.search_term_type = pr.search_term_type AND pg.search_date = pr.previous_date)
+SELECT location_id, search_term_type, term, search_date, page, previous_date, cur.rank AS rank, old.rank AS previous_rank,
+  CASE WHEN old.rank IS NULL THEN 'new' WHEN cur.rank IS NULL THEN 'gone' WHEN cur.rank < old.rank THEN 'up'
+       WHEN cur.rank > old.rank THEN 'down' ELSE 'same' END AS movement
+FROM cur FULL JOIN old USING (location_id, search_term_type, term, search_date, page, previous_date)
+"""
+
+DOMAIN_VISIBILITY_SHARE_SQL = SCORING_CTES + """
+, dr AS (
+  SELECT industry, location_id, search_term_type, term, search_date, domain, min(rank) AS rank FROM f
+  WHERE location_id IS NOT NULL AND industry IS NOT NULL AND domain IS NOT NULL GROUP BY ALL),
+dv AS (
+  SELECT industry, search_term_type, CAST(date_trunc('week', search_date) AS DATE) AS week_start, domain,
+    count(*) AS searches, sum(coalesce(pos_parameter, 0.0)) AS visibility
+  FROM dr LEFT JOIN position_weights ON position = rank GROUP BY ALL)
+SELECT *, visibility / nullif(sum(visibility) OVER (PARTITION BY industry, search_term_type, week_start), 0) AS share FROM dv
+"""
+
+REVIEW_TARGETS_CTES = SCORING_CTES + """
+, own_reviews AS (
+  SELECT id, sum(coalesce(num_ratings, 0)) AS reviews, avg(overall_rating) AS avg_rating
+  FROM (SELECT DISTINCT id, url FROM source_listings WHERE is_competitor = 'F') JOIN latest USING (url) GROUP BY id),
+rt AS (
+  SELECT lp.id AS location_id, lp.industry, i.category, CAST(coalesce(o.reviews, 0) AS BIGINT) AS reviews, o.avg_rating,
+    t.average_star_rating,
+    CASE WHEN t.min_number_total_reviews IS NOT NULL THEN greatest(t.min_number_total_reviews - coalesce(o.reviews, 0), 0) END AS to_minimum,
+    CASE WHEN t.ideal_review_num IS NOT NULL THEN greatest(t.ideal_review_num - coalesce(o.reviews, 0), 0) END AS to_ideal
+  FROM lp LEFT JOIN own_reviews o ON o.id = lp.id LEFT JOIN industries i ON i.id = lp.industry
+  LEFT JOIN industry_thresholds t ON t.id = lp.industry AND t.country = 'DEFAULT')
+, alerts AS (
+  SELECT location_id, domain, min(search_date) AS first_seen, max(search_date) AS last_seen, min(rank) AS best_rank,
+    count(*) AS results, max(bad_value) AS bad_value
+  FROM f JOIN bad_domains USING (domain) WHERE location_id IS NOT NULL GROUP BY ALL)
+"""
+REVIEW_TARGETS_SQL = REVIEW_TARGETS_CTES + "SELECT * FROM rt"
+NEGATIVE_CONTENT_ALERTS_SQL = REVIEW_TARGETS_CTES + "SELECT * FROM alerts"
+
+TENANT_SCORECARD_SQL = REVIEW_TARGETS_CTES + f"""
+, gaps AS ({MISSING_SOURCE_LISTINGS_SQL})
+SELECT lp.tenant_id, count(*) AS locations,
+  count(CASE WHEN id IN (SELECT location_id FROM searched) THEN 1 END) AS searched,
+  count(CASE WHEN id IN (SELECT location_id FROM f WHERE is_hp_domain = 1 AND rank < 99 AND location_id IS NOT NULL) THEN 1 END) AS found,
+  avg((SELECT max(serp_score) FROM best WHERE best.location_id = lp.id)) AS avg_serp_score,
+  coalesce(sum((SELECT count(*) FROM gaps WHERE gaps.location_id = lp.id)), 0) AS listing_gaps,
+  count(CASE WHEN id IN (SELECT location_id FROM rt WHERE to_minimum > 0) THEN 1 END) AS below_minimum,
+  coalesce(sum((SELECT sum(results) FROM alerts WHERE alerts.location_id = lp.id)), 0) AS complaint_results
+FROM lp GROUP BY lp.tenant_id
+"""
+
 # Name -> reference SQL, for every query above.
 ORACLES: dict[str, str] = {
     "homepage_counts": HOMEPAGE_COUNTS_SQL,
@@ -503,4 +564,8 @@ ORACLES: dict[str, str] = {
     "missing_source_listings": MISSING_SOURCE_LISTINGS_SQL,
     "search_summary": SEARCH_SUMMARY_SQL,
     "known_urls": KNOWN_URLS_SQL,
+    "result_movements": RESULT_MOVEMENTS_SQL,
+    "domain_visibility_share": DOMAIN_VISIBILITY_SHARE_SQL,
+    "review_targets": REVIEW_TARGETS_SQL,
+    "tenant_scorecard": TENANT_SCORECARD_SQL,
 }

@@ -156,6 +156,12 @@ def similar_review_search(spark: SparkSession, tables_dir: str, out_dir: str | N
     return stored
 
 
+def rating_bands(spark: SparkSession, tables_dir: str, k: int = 50) -> DataFrame:
+    """The ``k`` reviews most similar to the label's comments, in negative, neutral and positive bands."""
+    p = ReviewPlan.from_path(spark, tables_dir, sample=SAMPLE_SIZE)
+    return RV.rating_bands(RV.top_similar(p.similarity, p.tables["reviews"], k), p.tables["review_ratings"])
+
+
 def approx_similar_reviews(spark: SparkSession, tables_dir: str, k: int = TOP_K, tables: int = 8, bucket_length: float = 2.0) -> DataFrame:
     """Approximate top-k by random-projection LSH over unit topic vectors, scored by exact cosine.
 

@@ -326,6 +326,17 @@ def top_similar(scores: DataFrame, reviews: DataFrame, k: int = 200) -> DataFram
     )
 
 
+# Star ratings from 0 (worst) to 1: up to the first bound is negative, from the second on positive.
+NEGATIVE_TO, POSITIVE_FROM = 0.3, 0.7
+
+
+def rating_bands(matches: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Matches with their normalised star rating and its band; NULL for a review without a rating."""
+    rating = F.col("normalized_rating")
+    band = F.when(rating <= NEGATIVE_TO, "negative").when(rating >= POSITIVE_FROM, "positive").when(rating.isNotNull(), "neutral")
+    return matches.join(ratings.select("id", "normalized_rating"), "id", "left").select(*matches.columns, "normalized_rating", band.alias("band"))
+
+
 def write_matches_csv(matches: DataFrame, path: str) -> None:
     """Export matches as one headed CSV file: row_index, id, comment, similarity_score."""
     (

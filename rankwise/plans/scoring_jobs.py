@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankwise.plans import enrich as E
+from rankwise.plans import monitoring as M
 from rankwise.plans import reports as R
 from rankwise.plans import scores as S
 from rankwise.plans.scoring_plan import ScoringPlan
-from rankwise.sources.sinks import replace_partitions, run_folder, workspace, write_table
+from rankwise.sources.sinks import replace_partition, run_folder, table_folder, workspace, write_table
 from rankwise.sources.snapshots import snapshot_tables
 
 
@@ -64,7 +65,7 @@ def homepage_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Best homepage-domain rank per search; validates inputs and writes the table, replacing a previous run."""
     p = _plan(spark, tables_dir)
     p.tables.check(["serp_results", "business_locations", "tenants"])
-    return write_table(p.homepage_rank, f"{workspace(spark)}/homepage_rank")
+    return write_table(p.homepage_rank, table_folder(spark, "homepage_rank", tables_dir))
 
 
 def domain_baselines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -135,7 +136,7 @@ def listing_match_score(spark: SparkSession, tables_dir: str) -> DataFrame:
 def enriched_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The full enriched result row, written as a table with one row per result id."""
     p = _plan(spark, tables_dir)
-    return write_table(p.enriched.select(*E.ENRICHED_COLUMNS), f"{workspace(spark)}/enriched_results")
+    return write_table(p.enriched.select(*E.ENRICHED_COLUMNS), table_folder(spark, "enriched_results", tables_dir))
 
 
 def term_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -187,13 +188,14 @@ def observed_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Enriched results with source weight, rating summary and the location's own map-place statistics."""
+    """Enriched results with source weight, rating summary, map-place statistics and the industry's category and thresholds."""
     extra = [
         "search_term_type", "term", "search_date", "subrank", "page", "has_map", "indent_count", "rating",
         "reviews", "rating_raw", "weight", "weight2", "num_ratings", "num_display_ratings", "overall_rating",
         "created_date",
     ]
-    return _plan(spark, tables_dir).score_inputs.select(*E.ENRICHED_COLUMNS, *extra)
+    p = _plan(spark, tables_dir)
+    return p.score_inputs.select(*E.ENRICHED_COLUMNS, *extra).join(p.thresholds, "industry", "left")
 
 
 def missing_homepages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -231,7 +233,7 @@ def slot_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def slot_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-slot score and rank-weighted aggregate, written as a table."""
     p = _plan(spark, tables_dir)
-    stored = write_table(p.scored_slots, f"{workspace(spark)}/slot_scores")
+    stored = write_table(p.scored_slots, table_folder(spark, "slot_scores", tables_dir))
     return stored.select(*SLOT_ID, "slot_score", "slot_agg")
 
 
@@ -306,7 +308,7 @@ def best_source_results(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def visibility_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One diagnostic row per best search, written as a table replacing the previous run."""
-    return write_table(_plan(spark, tables_dir).overview(), f"{workspace(spark)}/visibility_overview")
+    return write_table(_plan(spark, tables_dir).overview(), table_folder(spark, "visibility_overview", tables_dir))
 
 
 def location_score_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -321,6 +323,31 @@ def approx_domain_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.approx_domain_reach(_plan(spark, tables_dir).located)
 
 
+def result_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages that are new, gone, up, down or unchanged since the previous search of a term."""
+    return M.result_movements(_plan(spark, tables_dir).located)
+
+
+def domain_visibility_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly share of visibility of every domain in an industry."""
+    p = _plan(spark, tables_dir)
+    return M.domain_visibility_share(p.located, p.t("position_weights"))
+
+
+def review_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many reviews every location lacks by its industry's thresholds."""
+    return _plan(spark, tables_dir).review_targets
+
+
+def tenant_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One scorecard per tenant over all its locations, written as a table replacing the previous run."""
+    p = _plan(spark, tables_dir)
+    gaps = R.missing_source_listings(p.coverage, p.t("business_locations"))
+    complaints = M.complaint_sites(M.complaint_results(p.located, p.t("bad_domains")))
+    card = M.tenant_scorecard(p.profile, p.homepage_rank, p.best, gaps, p.review_targets, complaints)
+    return write_table(card, table_folder(spark, "tenant_scorecard", tables_dir))
+
+
 def results_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split distinct results into valid rows and quarantined rows with the first failed rule.
 
@@ -342,9 +369,8 @@ def score_history_merge(
     touched and rerunning a date replaces its rows instead of adding to them.
     """
     p = _plan(spark, tables_dir, as_of)
-    path = history_dir or f"{workspace(spark)}/score_history"
-    rows = p.best.withColumn("as_of", F.lit(p.as_of).cast("date"))
-    replace_partitions(rows, path, ["as_of"])
+    path = history_dir or table_folder(spark, "score_history", tables_dir)
+    replace_partition(p.best, path, "as_of", p.as_of)
     hist = spark.read.parquet(path)
     return hist.where(F.col("as_of") == F.lit(p.as_of).cast("date")).select(*S.VISIBILITY_COLUMNS, "as_of")
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankwise.plans import enrich as E
+from rankwise.plans import monitoring as M
 from rankwise.plans import reports as R
 from rankwise.plans import scores as S
 from rankwise.sources.schemas import SCORING_TABLES
@@ -237,6 +238,14 @@ class ScoringPlan:
     def homepage_rank(self) -> DataFrame:
         return R.homepage_rank(self.located)
 
+    @cached_property
+    def thresholds(self) -> DataFrame:
+        return M.default_thresholds(self.t("industries"), self.t("industry_thresholds"))
+
+    @cached_property
+    def review_targets(self) -> DataFrame:
+        return M.review_targets(self.profile, self.t("source_listings"), self.latest, self.thresholds)
+
     def overview(self) -> DataFrame:
         return R.visibility_overview(
             self.best,

@@ -107,6 +107,19 @@ REVIEW_ANNOTATIONS = _schema(
     ("what_topics_is_this_review_about", StringType()),
 )
 
+REVIEW_RATINGS = _schema(("id", StringType()), ("normalized_rating", DoubleType()))
+
+INDUSTRIES = _schema(("id", StringType()), ("category", StringType()))
+
+INDUSTRY_THRESHOLDS = _schema(
+    ("id", StringType()),
+    ("country", StringType()),
+    ("average_star_rating", DoubleType()),
+    ("characteristic_frequency", DoubleType()),
+    ("ideal_review_num", IntegerType()),
+    ("min_number_total_reviews", IntegerType()),
+)
+
 # Table name -> declared schema, in the order the scoring and review jobs list them.
 SCHEMAS: dict[str, StructType] = {
     "serp_results": SERP_RESULTS,
@@ -121,6 +134,9 @@ SCHEMAS: dict[str, StructType] = {
     "prior_scores": PRIOR_SCORES,
     "reviews": REVIEWS,
     "review_annotations": REVIEW_ANNOTATIONS,
+    "review_ratings": REVIEW_RATINGS,
+    "industries": INDUSTRIES,
+    "industry_thresholds": INDUSTRY_THRESHOLDS,
 }
 
 SCORING_TABLES = (

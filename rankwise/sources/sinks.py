@@ -1,4 +1,4 @@
-"""Writing stages as tables: Parquet overwrite, per-key partition merges and JDBC publishing.
+"""Writing stages as tables: Parquet overwrite, replacing one partition and JDBC publishing.
 
 Output folders live under the cluster's shared checkpoint folder
 (``spark.checkpoint.dir``) unless the caller names another location.
@@ -6,6 +6,7 @@ Output folders live under the cluster's shared checkpoint folder
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -33,6 +34,11 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{workspace(spark)}/{name}/{uuid.uuid4().hex}"
 
 
+def table_folder(spark: SparkSession, name: str, tables_dir: str) -> str:
+    """Where job ``name`` keeps its table for one input folder: a rerun replaces it, other inputs do not."""
+    return f"{workspace(spark)}/{name}/{hashlib.sha256(tables_dir.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Replace the table at ``path`` with ``df`` and return the written table, read back.
 
@@ -45,14 +51,12 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Overwrite only the partitions present in ``df``; all other partitions stay untouched."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+def replace_partition(df: DataFrame, path: str, column: str, value: object) -> None:
+    """Store ``df`` as the rows of one partition of the table at ``path``, even when there are none.
+
+    All other partitions stay untouched.
+    """
+    df.write.mode("overwrite").parquet(f"{path}/{column}={value}")
 
 
 def publish_jdbc(df: DataFrame, url: str, table: str, mode: str = "truncate", properties: dict | None = None) -> None:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rankwise.sources.schemas import SCHEMAS
 
@@ -59,6 +61,13 @@ class TableSet:
         """Use ``df`` as table ``name`` (for example rows received so far by a stream)."""
         self._frames[name] = df
 
+    def state(self, names: Iterable[str]) -> str:
+        """A short name for the tables' files as they are now: equal while paths, sizes and change times are."""
+        file = F.struct("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+        files = [self[name].select(F.xxhash64(file).alias("file")).distinct() for name in names]
+        state = reduce(DataFrame.unionByName, files).agg(F.coalesce(F.bit_xor("file"), F.lit(0))).first()[0]
+        return f"{state & 0xFFFFFFFFFFFFFFFF:016x}"
+
     def check(self, names: Iterable[str]) -> None:
         """Validate every named table now, so a bad input fails before any write."""
         for name in names:

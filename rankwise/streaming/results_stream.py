@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rankwise.plans import enrich as E
+from rankwise.plans import monitoring as M
 from rankwise.plans import reports as R
 from rankwise.plans.scoring_plan import ScoringPlan
 from rankwise.sources.schemas import SERP_RESULTS
@@ -83,9 +84,9 @@ def start_homepage_rank(
     and aggregated per search; each micro-batch writes the complete current result.
     """
     _use_rocksdb_state(spark)
-    plan = ScoringPlan(tables, as_of=dt.date.today(), persist=True)
+    profile = E.location_profile(tables["business_locations"], tables["tenants"])
     stream = read_results_stream(spark, source, max_files_per_trigger).dropDuplicates(["id"])
-    located = E.homepage_flags(E.url_columns(E.locate_results(stream, plan.profile, plan.lookup("tenants"))))
+    located = E.homepage_flags(E.url_columns(E.locate_results(stream, profile, tables["tenants"])))
     ranks = R.homepage_rank(located)
     writer = (
         ranks.writeStream.outputMode("complete")
@@ -96,6 +97,28 @@ def start_homepage_rank(
     return writer.start()
 
 
+def start_complaint_alerts(
+    spark: SparkSession, tables: TableSet, source: str, out_dir: str, checkpoint: str, available_now: bool = True,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """When and how high complaint sites appear per location, maintained as result rows arrive.
+
+    Only results on complaint sites enter the state, so it stays small beside the stream.
+    """
+    _use_rocksdb_state(spark)
+    profile = E.location_profile(tables["business_locations"], tables["tenants"])
+    stream = E.url_columns(read_results_stream(spark, source, max_files_per_trigger))
+    complaints = M.complaint_results(stream, tables["bad_domains"]).dropDuplicates(["id"])
+    alerts = M.complaint_sites(E.locate_results(complaints, profile, tables["tenants"]))
+    writer = (
+        alerts.writeStream.outputMode("complete")
+        .foreachBatch(_batch_writer(out_dir))
+        .option("checkpointLocation", checkpoint)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
 def latest_batch(spark: SparkSession, out_dir: str) -> DataFrame:
     """The output of the newest micro-batch of a complete-mode job."""
     batches = spark.read.parquet(out_dir)

@@ -12,6 +12,7 @@ import duckdb
 TABLES = (
     "serp_results", "business_locations", "tenants", "source_listings", "source_weights", "location_source_weights",
     "rating_summaries", "position_weights", "bad_domains", "prior_scores", "reviews", "review_annotations",
+    "industries", "industry_thresholds",
 )
 
 

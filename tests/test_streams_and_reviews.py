@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import math
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from compare import compare, duck
 from conftest import data_dir
 from rankwise.plans import review_jobs as RJ
 from rankwise.plans import reviews as RV
 from rankwise.plans import scoring_jobs as SJ
-from rankwise.sources.tables import read_table
+from rankwise.plans.reference_sql import NEGATIVE_CONTENT_ALERTS_SQL
+from rankwise.sources.tables import TableSet, read_table
 from rankwise.streaming import jobs as ST
 
 
@@ -33,6 +37,45 @@ def test_streaming_homepage_rank_equals_batch(spark):
     assert stream.exceptAll(batch).count() == 0 and batch.exceptAll(stream).count() == 0
 
 
+def test_complaint_alerts_equal_reference_sql(spark):
+    tables = data_dir("odd")
+    assert compare(ST.negative_content_alerts(spark, tables), duck(tables), NEGATIVE_CONTENT_ALERTS_SQL) is None
+
+
+JOBS = {
+    ST.results_dedup_stream: lambda spark, tables: TableSet(spark, tables)["serp_results"].distinct(),
+    ST.streaming_homepage_rank: SJ.homepage_rank,
+    ST.negative_content_alerts: lambda spark, tables: ST.negative_content_alerts(spark, tables),
+    ST.streaming_search_scores: SJ.visibility_scores,
+}
+
+
+@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
+def test_stopped_stream_goes_on_where_it_was(spark, tmp_path, job):
+    """The table's files arrive in two parts with repeated rows; the job is stopped between them."""
+    tables, out = tmp_path / "tables", str(tmp_path / "out")
+    tables.mkdir()
+    for file in Path(data_dir("sf0.001")).glob("*.parquet"):
+        if file.name != "serp_results.parquet":
+            (tables / file.name).symlink_to(file)
+    results = read_table(spark, data_dir("sf0.001"), "serp_results")
+    target = str(tables / "serp_results.parquet")
+    results.where("id % 3 = 0").coalesce(1).write.parquet(target)
+    job(spark, str(tables), out_dir=out).count()
+    results.where("id % 3 > 0 OR id % 2 = 0").coalesce(1).write.mode("append").parquet(target)
+    got, want = job(spark, str(tables), out_dir=out), JOBS[job](spark, str(tables))
+    rounded = [F.round(c, 7).alias(c) if t == "double" else F.col(c) for c, t in want.dtypes]
+    got, want = got.select(rounded), want.select(rounded)
+    assert got.count() > 0 and got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_rating_bands(spark):
+    matches = spark.createDataFrame([(i, f"r{i}") for i in range(6)], "row_index int, id string")
+    ratings = spark.createDataFrame([("r0", 0.3), ("r1", 0.31), ("r2", 0.7), ("r3", None), ("r4", 0.0), ("other", 1.0)], "id string, normalized_rating double")
+    got = {r["id"]: r["band"] for r in RV.rating_bands(matches, ratings).collect()}
+    assert got == {"r0": "negative", "r1": "neutral", "r2": "positive", "r3": None, "r4": "negative", "r5": None}
+
+
 @pytest.fixture(scope="module")
 def plan(spark):
     return RJ.ReviewPlan.from_path(spark, data_dir("odd"))
@@ -88,8 +131,6 @@ def test_top_similar_orders_by_score_then_id(spark, plan):
 
 @pytest.mark.parametrize("n", [1, 37, 400, 10_000])
 def test_review_sample_is_the_bottom_n_by_seeded_hash(spark, n):
-    from pyspark.sql import functions as F
-
     cohort = read_table(spark, data_dir("odd"), "reviews").select("id", "comment")
     got = sorted(r["id"] for r in RV.review_sample(cohort, n, 7).collect())
     everything = cohort.withColumn("_h", F.xxhash64(F.lit(7), F.col("id"))).orderBy("_h", "id")
