@@ -1,10 +1,9 @@
 """Enrichment of raw search results: location, URLs, flags, listing matches and weights.
 
 Every function is a pure ``DataFrame -> DataFrame`` step. Big inputs (results)
-stay on the streamed side of joins; lookups that are small by construction are
-broadcast behind a row-count check, the rest are left to adaptive execution,
-which also splits skewed partitions (one location may hold a large share of
-all results).
+stay on the streamed side of joins. Spark picks each join by the size of its
+sides, and adaptive execution splits skewed partitions (one location may hold a
+large share of all results).
 """
 
 from __future__ import annotations

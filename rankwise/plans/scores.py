@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankwise.functions.parsing import flag
-from rankwise.operators.relational import first_per_group, join_null_safe
+from rankwise.operators.relational import first_per_group
 from rankwise.plans.enrich import PLACES_SOURCE
 
 SLOT_COLUMNS = [
@@ -288,10 +288,7 @@ def _curve(r: Column) -> Column:
 
 
 def score_slots(slot_rows: DataFrame, position_weights: DataFrame, bad_domains: DataFrame) -> DataFrame:
-    """Add slot weights, signals, category, slot_score and slot_agg to every slot.
-
-    Position and bad-domain lookups are broadcast after a size check.
-    """
+    """Add slot weights, signals, category, slot_score and slot_agg to every slot."""
     pw = position_weights.select(F.col("position").alias("rank"), "pos_parameter")
     bd = bad_domains.select("domain", "bad_value")
     s = slot_rows.join(pw, "rank", "left").join(bd, "domain", "left")
@@ -461,9 +458,4 @@ def best_search_scores(visibility: DataFrame) -> DataFrame:
     return kept.join(top, "location_id").where(key == F.col("_top")).select(*VISIBILITY_COLUMNS)
 
 
-def with_search_measures(best: DataFrame, searches: DataFrame, measures: list[str]) -> DataFrame:
-    """Attach search_scores measures to best-search rows on the full search key (NULL-safe)."""
-    return join_null_safe(best, searches.select(*SEARCH_KEY, *measures), SEARCH_KEY, "inner")
-
-
 __all__ = ["PLACES_SOURCE"]
