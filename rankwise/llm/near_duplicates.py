@@ -8,13 +8,16 @@
 
 Copies of one text count once until the end. Small buckets compare all their texts; in a
 large one every text is compared with the bucket's hubs, the texts that meet most others,
-so candidates grow with the number of texts and not with its square.
+so candidates grow with the number of texts and not with its square. That joins most large
+buckets to one group. Where a bucket still holds several groups, texts of different groups
+are compared too, block by block, so that no link between two groups is missed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +33,8 @@ BANDS, ROWS = 16, 4
 FREQUENCY_BITS = 18
 SMALL_BUCKET = 6
 HUB_LINKS = 500
+BLOCK_TEXTS = 200
+BLOCK_COLUMNS = 8192
 
 _TABLE_BITS = 16
 _rng = np.random.default_rng(20260102)
@@ -196,6 +201,81 @@ def verified_links(docs: DataFrame, pairs: DataFrame, rarity: Rarity) -> DataFra
     return rows.mapInArrow(_verifier(rarity), "a long, b long")
 
 
+def unsettled_blocks(texts: DataFrame, groups: DataFrame) -> DataFrame:
+    """(band, low, high, part, doc_id, group): the texts of large buckets that hold several groups.
+
+    A bucket's texts are dealt into parts of bounded size; every two parts, and each with
+    itself, are a block (low, high) that one task compares.
+    """
+    entries = texts.join(groups, "doc_id", "left").select("doc_id", F.coalesce("group", "doc_id").alias("group"), F.explode("bands").alias("band"))
+    buckets = entries.groupBy("band").agg(F.count("*").alias("n"), F.min("group").alias("a"), F.max("group").alias("b"))
+    buckets = buckets.where((F.col("n") > SMALL_BUCKET) & (F.col("a") != F.col("b"))).select("band", F.ceil(F.col("n") / BLOCK_TEXTS).alias("parts"))
+    dealt = entries.join(buckets, "band").withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    return dealt.select("band", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "doc_id", "group")
+
+
+def block_similarity(texts: list[tuple[np.ndarray, np.ndarray]], left: np.ndarray, right: np.ndarray, rarity: Rarity) -> np.ndarray:
+    """The larger of weighted and plain Jaccard similarity of each left text with each right one.
+
+    ``texts`` are distinct shingles with their counts. The n-th occurrence of a shingle is a
+    column of its own, so that shared weights are products of sparse rows, summed over
+    slices of columns.
+    """
+    hashes, counts = (np.concatenate(x) for x in zip(*texts, strict=True))
+    owner = np.repeat(np.repeat(np.arange(len(texts)), [len(h) for h, _ in texts]), counts)
+    occurrence = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    weight = np.repeat(rarity.of(hashes, np.ones(len(hashes), np.float32)), counts)
+    features = A.mix(np.repeat(hashes, counts) + occurrence.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    _, column, seen = np.unique(features, return_inverse=True, return_counts=True)
+    column = np.where(seen > 1, np.cumsum(seen > 1) - 1, -1)[column]
+    order = np.argsort(column, kind="stable")
+    cuts = np.searchsorted(column[order], np.arange(0, column.max() + 1 + BLOCK_COLUMNS, BLOCK_COLUMNS))
+    best = np.zeros((len(left), len(right)))
+    for values in (np.sqrt(weight), (occurrence == 0).astype(np.float32)):
+        total = np.bincount(owner, values.astype(np.float64) ** 2, len(texts))
+        shared = np.zeros_like(best)
+        for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
+            at, rows = order[a:b], np.zeros((len(texts), BLOCK_COLUMNS), np.float32)
+            rows[owner[at], column[at] - i * BLOCK_COLUMNS] = values[at]
+            shared += rows[left] @ rows[right].T
+        best = np.maximum(best, shared / (total[left][:, None] + total[right] - shared))
+    return best
+
+
+def _block_verifier(rarity: Rarity):
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            rows = list(zip(*(batch.column(c).to_pylist() for c in ("band", "low", "high", "part", "doc_id", "group")), strict=True))
+            for first, data, bounds in A.text_chunks(batch.column("text")):
+                hashes, counts, own = shingles(data, bounds)
+                for i in range(len(own) - 1):
+                    yield *rows[first + i], (hashes[own[i] : own[i + 1]], counts[own[i] : own[i + 1]])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (_, low, high), block in groupby(entries(batches), key=lambda e: e[:3]):
+            part, ids, groups, texts = zip(*(e[3:] for e in block), strict=True)
+            part, ids, groups = np.array(part), np.array(ids), np.array(groups)
+            left, right = np.flatnonzero(part == low), np.flatnonzero(part == high)
+            if not len(left) or not len(right) or (groups == groups[0]).all():
+                continue
+            similar = block_similarity(texts, left, right, rarity) >= SIMILARITY
+            i, j = np.nonzero(similar & (groups[left][:, None] != groups[right]))
+            a, b = left[i], right[j]
+            # One link joins two groups.
+            _, one = np.unique(np.sort(np.stack([groups[a], groups[b]], 1), axis=1), axis=0, return_index=True)
+            yield pa.RecordBatch.from_arrays([pa.array(ids[a[one]]), pa.array(ids[b[one]])], names=["a", "b"])
+
+    return run
+
+
+def links_between_groups(docs: DataFrame, texts: DataFrame, groups: DataFrame, rarity: Rarity) -> DataFrame:
+    """(a, b): links that the comparison with hubs has missed, at least one for any two groups that have some."""
+    rows = unsettled_blocks(texts, groups).join(docs.select("doc_id", "text"), "doc_id")
+    rows = rows.repartition("band", "low", "high").sortWithinPartitions("band", "low", "high")
+    return rows.mapInArrow(_block_verifier(rarity), "a long, b long")
+
+
 def connected_groups(links: DataFrame) -> DataFrame:
     """(doc_id, group): each linked document with the smallest id of its connected component.
 
@@ -239,6 +319,10 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     pairs = candidate_pairs(texts.select("doc_id", "bands"))
     links = write_table(verified_links(docs, pairs, rarity), run_folder(docs.sparkSession, "links"))
     groups = connected_groups(links)
+    missed = write_table(links_between_groups(docs, texts.select("doc_id", "bands"), groups, rarity), run_folder(docs.sparkSession, "links"))
+    if not missed.isEmpty():
+        links = links.unionByName(missed)
+        groups = connected_groups(groups.select(F.col("doc_id").alias("a"), F.col("group").alias("b")).unionByName(missed))
     counts = links.select(F.explode(F.array("a", "b")).alias("doc_id")).groupBy("doc_id").agg(F.count("*").alias("n_links"))
     by_text = texts.select("copy", "doc_id").join(groups, "doc_id", "left").join(counts, "doc_id", "left").select("copy", F.coalesce("group", "doc_id").alias("group"), "n_links")
     members = signed.select("doc_id", F.when(F.col("bands").isNotNull(), F.col("copy")).alias("copy")).dropDuplicates(["doc_id"])

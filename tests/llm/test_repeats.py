@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+from llm_texts import prose
 from rankwise.llm import near_duplicates as N
 from rankwise.llm.suffix_arrays import SuffixFamily, repeated_byte_report
 from rankwise.llm.suffix_automata import SuffixAutomaton, remove_repeated_passages, repeated_passage_report
@@ -76,6 +77,37 @@ def test_near_duplicates_are_grouped(documents):
     assert groups == {i: 1 if i <= 3 else i for i in range(1, 13)}
 
 
+def test_groups_of_a_shared_bucket_are_compared(spark, monkeypatch):
+    """All texts share one bucket and no link is known yet: what is found joins the groups that brute force finds."""
+    monkeypatch.setattr(N, "BLOCK_TEXTS", 7)
+    texts = {}
+    for i in range(30):
+        words = prose(i // 3, 90).split()
+        for k in range(i % 3 * 2):
+            words[(11 * i + 17 * k) % 90] = f"edit{i}x{k}"
+        texts[i] = " ".join(words) + " again again" * (i % 4)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = N.links_between_groups(docs, docs.selectExpr("doc_id", "array(1L) bands"), spark.createDataFrame([], "doc_id long, group long"), N.count_rarity(docs))
+    sets = {i: {tuple(w[k : k + 5]) for k in range(len(w) - 4)} for i, w in ((i, t.split()) for i, t in texts.items())}
+    expected = {(a, b) for a in sets for b in sets if a < b and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
+    links = {(min(r), max(r)) for r in found.collect()}
+    assert len(expected) > 5 and expected <= links
+    assert all(a // 3 == b // 3 for a, b in links)
+
+
+def test_block_similarity_equals_brute_force(monkeypatch):
+    monkeypatch.setattr(N, "BLOCK_COLUMNS", 7)
+    rng, rarity = np.random.default_rng(4), N.Rarity(np.linspace(1, 2, 1 << N.FREQUENCY_BITS).astype(np.float32))
+    pool = rng.integers(0, 1 << 63, 50, dtype=np.uint64) * np.uint64(2)
+    texts = [(np.sort(rng.choice(pool, n, replace=False)), rng.integers(1, 4, n)) for n in (0, 1, 30, 45, 50, 50)]
+    found = N.block_similarity(texts, np.arange(1, 6), np.arange(6), rarity)
+    for i, a in enumerate(texts[1:]):
+        for j, b in enumerate(texts):
+            x, y = (dict(zip(h.tolist(), rarity.of(h, c).tolist(), strict=True)) for h, c in (a, b))
+            weighted = sum(min(x.get(h, 0), y.get(h, 0)) for h in pool.tolist()) / sum(max(x.get(h, 0), y.get(h, 0)) for h in pool.tolist())
+            assert np.isclose(found[i, j], max(weighted, len(x.keys() & y.keys()) / len(x.keys() | y.keys())), atol=1e-5)
+
+
 def test_samples_agree_as_often_as_texts_are_similar():
     """Consistent weighted sampling: the share of equal samples estimates weighted Jaccard similarity."""
     rng = np.random.default_rng(3)
