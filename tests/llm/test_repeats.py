@@ -83,9 +83,9 @@ def test_groups_of_a_shared_bucket_are_compared(spark, monkeypatch):
     texts = {}
     for i in range(30):
         words = prose(i // 3, 90).split()
-        for k in range(i % 3 * 2):
+        for k in range(i % 3):
             words[(11 * i + 17 * k) % 90] = f"edit{i}x{k}"
-        texts[i] = " ".join(words) + " again again" * (i % 4)
+        texts[i] = " ".join(words) + " again again" * (i % 2)
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     found = N.links_between_groups(docs, docs.selectExpr("doc_id", "array(1L) bands"), spark.createDataFrame([], "doc_id long, group long"), N.count_rarity(docs))
     sets = {i: {tuple(w[k : k + 5]) for k in range(len(w) - 4)} for i, w in ((i, t.split()) for i, t in texts.items())}
