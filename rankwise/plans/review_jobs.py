@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import BucketedRandomProjectionLSH, CountVectorizerModel
 from pyspark.ml.clustering import LDA
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankwise.plans import reviews as RV
+from rankwise.plans import topic_tagging as TT
 from rankwise.plans import topics as TP
 from rankwise.sources.sinks import run_folder, write_table
 from rankwise.sources.tables import TableSet
@@ -249,3 +251,14 @@ def topic_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     features, _ = TP.feature_vectors(values, labelled.select("id"))
     targets = TP.binarize_labels(labelled, topics)
     return TP.cross_predict(features.persist(), targets, topics)
+
+
+def review_topic_tagging(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Every review with the topics that annotated reviews teach.
+
+    The fitted model is kept under ``model_dir`` (default: a new folder of this run);
+    ``PipelineModel.load`` and ``tag_reviews`` tag later reviews with it.
+    """
+    model_dir = model_dir or run_folder(spark, "topic_tagger")
+    TT.fit_topic_tagger(TP.labelled_reviews(_annotations(spark, tables_dir))).write().overwrite().save(model_dir)
+    return TT.tag_reviews(TableSet(spark, tables_dir)["reviews"], PipelineModel.load(model_dir))
