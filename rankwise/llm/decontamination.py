@@ -20,6 +20,7 @@ from rankwise.llm import arrays as A
 
 WINDOW = 13
 BLOCK_CHARS = 16_000_000
+FILTER_BITS = 20
 
 #: Units of measure that may follow a number.
 UNITS = "mm cm m km in ft mi mg g kg lb oz ml l s sec min h hr hours minutes seconds days weeks years kmh mph w kw kwh v c f usd eur dollars euros cents percent".split()
@@ -28,6 +29,9 @@ _SEPARATOR = np.ones(256, bool)
 _SEPARATOR[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = False
 _STOP = np.zeros(256, bool)
 _STOP[np.frombuffer(b".!?:\n", np.uint8)] = True
+_DECIMAL, _NAME_GAP = np.zeros((2, 256), bool)
+_DECIMAL[np.frombuffer(b".,'", np.uint8)] = True
+_NAME_GAP[np.frombuffer(b" -'", np.uint8)] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _NUMBER, _UNIT, _NAME = np.array([11, 12, 13], np.uint64)
@@ -42,78 +46,145 @@ def _plain_hashes(words: list[str]) -> np.ndarray:
 _UNIT_HASHES = _plain_hashes(UNITS)
 
 
+@dataclass
+class Words:
+    """The words of a chunk: byte positions, hashes in lower case, whether they begin with a capital, document boundaries."""
+
+    starts: np.ndarray
+    ends: np.ndarray
+    values: np.ndarray
+    capital: np.ndarray
+    bounds: np.ndarray
+
+
+def read_words(data: np.ndarray, bounds: np.ndarray) -> Words:
+    """Words are runs of letters and digits."""
+    starts, ends, words = A.word_bounds(data, bounds, _SEPARATOR)
+    lower = _LOWER[data]
+    accented = np.flatnonzero((data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] < 0x9F)) + 1
+    lower[accented] += 32
+    changed = lower != data
+    capital = changed[starts] | (data[starts] == 0xC3) & changed[np.minimum(starts + 1, len(data) - 1)]
+    return Words(starts, ends, A.word_hashes(lower, starts, ends), capital, words)
+
+
+def _joined(words: Words, joined: np.ndarray) -> tuple[np.ndarray, Words]:
+    """The words with each marked one joined to the word before it, and the first word of each result."""
+    joined[words.bounds[:-1][np.diff(words.bounds) > 0]] = False
+    at = np.flatnonzero(~joined)
+    last = np.r_[at[1:], len(joined)][: len(at)]
+    values = words.values[at]
+    several = np.flatnonzero(last - at > 1)
+    values[several] = A.SpanHashes(words.values).of(at[several], last[several])
+    return at, Words(words.starts[at], words.ends[last - 1], values, words.capital[at], np.searchsorted(at, words.bounds))
+
+
 @dataclass
 class Template:
-    """Template tokens of a chunk: hashed tokens, their own values, which are slots, document boundaries."""
+    """Template tokens of a chunk: byte positions, hashed tokens, their own values, which are slots, document boundaries.
 
+    openers: which slots begin a sentence, where a capital need not mean a name.
+    """
+
+    starts: np.ndarray
     tokens: np.ndarray
     values: np.ndarray
     slots: np.ndarray
+    openers: np.ndarray
     bounds: np.ndarray
 
 
-def read_template(data: np.ndarray, bounds: np.ndarray, new_sentence: bool = True) -> Template:
-    """Words are runs of letters and digits, in lower case.
+#: Readings of names: whether capitalised words that begin a sentence are names, and whether names in a row are one.
+READINGS = [(False, False), (False, True), (True, False), (True, True)]
+
+
+def read_templates(data: np.ndarray, bounds: np.ndarray, new_sentence: bool = True) -> list[Template]:
+    """The templates of a chunk, one for each of ``READINGS``.
 
-    Words that begin with a digit are numbers, a unit is one of ``UNITS`` after a number,
-    and a capitalised word inside a sentence is a name. ``new_sentence``: whether a
+    Words that begin with a digit are numbers, with their separators and decimals, a unit is
+    one of ``UNITS`` after a number, and a capitalised word inside a sentence is a name.
+    Whether one that begins a sentence is a name, and whether "Mary Ann" is one or follows
+    on another, the text does not tell, so both are read. ``new_sentence``: whether a
     document's first word begins a sentence.
     """
-    starts, ends, words = A.word_bounds(data, bounds, _SEPARATOR)
-    lower = _LOWER[data]
-    accented = np.flatnonzero((data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] < 0x9F)) + 1
-    lower[accented] += 32
-    values = A.word_hashes(lower, starts, ends)
-    first = data[starts]
-    number = (first >= 48) & (first < 58)
+    words = read_words(data, bounds)
+    digit = (data >= 48) & (data < 58)
+    before = np.maximum(words.starts - 1, 0)
+    _, words = _joined(words, digit[words.starts] & _DECIMAL[data[before]] & digit[np.maximum(before - 1, 0)])
+    starts, values, previous = words.starts, words.values, np.r_[0, words.ends[:-1]][: len(words.starts)]
+    number = digit[starts]
     after_number = np.r_[False, number[:-1]][: len(number)]
     unit = after_number & (_UNIT_HASHES[np.minimum(np.searchsorted(_UNIT_HASHES, values), len(_UNIT_HASHES) - 1)] == values)
-    capital = (lower[starts] != first) | (lower[np.minimum(starts + 1, len(data) - 1)] != data[np.minimum(starts + 1, len(data) - 1)]) & (first == 0xC3)
-    stops = np.r_[0, np.cumsum(_STOP[data])]
-    begins = stops[starts] > stops[np.r_[0, ends[:-1]][: len(starts)]]
-    begins[words[:-1][np.diff(words) > 0]] = new_sentence
-    name = capital & ~begins
-    tokens = np.where(number, _NUMBER, np.where(unit, _UNIT, np.where(name, _NAME, values)))
-    return Template(tokens, values, number | unit | name, words)
+    stops, gaps = (np.r_[0, np.cumsum(table[data])] for table in (_STOP, ~_NAME_GAP))
+    begins = stops[starts] > stops[previous]
+    begins[words.bounds[:-1][np.diff(words.bounds) > 0]] = new_sentence
+    out = []
+    for openers, runs in READINGS:
+        name = words.capital & ~unit & (openers | ~begins)
+        tokens = np.where(number, _NUMBER, np.where(unit, _UNIT, np.where(name, _NAME, values)))
+        slots, own = number | unit | name, words
+        at = slice(None)
+        if runs:
+            at, own = _joined(words, name & np.r_[False, name[:-1]][: len(name)] & (gaps[starts] == gaps[previous]))
+        out.append(Template(own.starts, tokens[at], own.values, slots[at], (name & begins)[at], own.bounds))
+    return out
+
 
+class _Windows:
+    """Windows of a template by size, each inside one document."""
 
-def _windows(template: Template, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(hash, start, document) of the windows of ``size`` tokens inside one document."""
-    owner = np.repeat(np.arange(len(template.bounds) - 1), np.diff(template.bounds))
-    start = np.flatnonzero(owner[size - 1 :] == owner[: len(owner) - size + 1]) if len(owner) >= size else np.zeros(0, np.int64)
-    return A.SpanHashes(template.tokens).of_length(size)[start], start, owner[start]
+    def __init__(self, template: Template):
+        self.hashes = A.SpanHashes(template.tokens)
+        self.owner = np.repeat(np.arange(len(template.bounds) - 1), np.diff(template.bounds))
+
+    def of_length(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes by start, and whether the window lies in one document."""
+        return self.hashes.of_length(size), self.owner[size - 1 :] == self.owner[: max(0, len(self.owner) - size + 1)]
 
 
 @dataclass
 class BenchmarkBlock:
-    """Windows of some items by size: sorted hashes, with item and values of each."""
+    """Windows of some items by reading and size: sorted hashes, with item and values of each."""
+
+    windows: dict[tuple[int, int], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
-    by_size: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
+
+def _least_same(reading: int, size: int) -> float:
+    """How many tokens of a window must be the same in item and document: half of them.
+
+    Where sentence openers count as names, it is half of a full window also for shorter
+    items, or "What is rain?" would be found in "This is rain".
+    """
+    return (WINDOW if READINGS[reading][0] else size) / 2
 
 
 def build_block(items: pa.Table) -> BenchmarkBlock:
-    """An item shorter than a window is one window. At least half of a window's tokens must be words."""
+    """An item shorter than a window is one window."""
     ids, found = items.column("item_id").to_numpy(), {}
     for first, data, bounds in A.text_chunks(items.column("text").combine_chunks()):
-        usual, quoted = read_template(data, bounds), read_template(data, bounds, new_sentence=False)
-        length = np.diff(usual.bounds)
-        sizes = np.unique(np.minimum(length[length > 0], WINDOW)).tolist()
         # A document may hold an item in the middle of a sentence, where its first word looks like a name.
-        for size, template in [(size, template) for size in sizes for template in (usual, quoted)]:
-            hashes, start, owner = _windows(template, size)
-            own = np.minimum(length[owner], WINDOW) == size
-            if template is quoted:
-                own &= (start == usual.bounds[owner]) & (quoted.tokens[start] != usual.tokens[start])
-            words = np.r_[0, np.cumsum(~template.slots)]
-            own &= 2 * (words[start + size] - words[start]) >= size
-            at = start[own, None] + np.arange(size)
-            found.setdefault(size, []).append((hashes[own], ids[first + owner[own]], np.where(template.slots[at], template.values[at], 0)))
-    by_size = {}
-    for size, parts in found.items():
+        for reading, (usual, quoted) in enumerate(zip(read_templates(data, bounds), read_templates(data, bounds, new_sentence=False), strict=True)):
+            for template in (usual, quoted):
+                length, windows = np.diff(template.bounds), _Windows(template)
+                same = np.r_[0, np.cumsum(~template.slots | template.openers)]
+                for size in np.unique(np.minimum(length[length > 0], WINDOW)).tolist():
+                    hashes, inside = windows.of_length(size)
+                    start = np.flatnonzero(inside)
+                    owner = windows.owner[start]
+                    own = np.minimum(length[owner], WINDOW) == size
+                    if template is quoted:
+                        own &= (start == template.bounds[owner]) & (template.tokens[start] != usual.tokens[usual.bounds[owner]])
+                    own &= same[start + size] - same[start] >= _least_same(reading, size)
+                    start, owner = start[own], owner[own]
+                    at = start[:, None] + np.arange(size)
+                    found.setdefault((reading, size), []).append((hashes[start], ids[first + owner], np.where(template.slots[at], template.values[at], 0)))
+    windows = {}
+    for key, parts in found.items():
         hashes, item, values = (np.concatenate(x) for x in zip(*parts, strict=True))
         order = np.argsort(hashes, kind="stable")
-        by_size[size] = hashes[order], item[order], values[order]
-    return BenchmarkBlock(by_size)
+        if len(order):
+            windows[key] = hashes[order], item[order], values[order]
+    return BenchmarkBlock(windows)
 
 
 def consistent(ours: np.ndarray, theirs: np.ndarray) -> bool:
@@ -124,22 +195,32 @@ def consistent(ours: np.ndarray, theirs: np.ndarray) -> bool:
 
 def _finder(block: BenchmarkBlock):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Most windows are ruled out by some bits of their hash.
+        maybe = {}
+        for key, (known, _, _) in block.windows.items():
+            maybe[key] = np.zeros(1 << FILTER_BITS, bool)
+            maybe[key][known >> np.uint64(64 - FILTER_BITS)] = True
         for batch in batches:
             ids, hits = batch.column("doc_id").to_pylist(), {}
             for first, data, bounds in A.text_chunks(batch.column("text")):
-                template = read_template(data, bounds)
-                for size, (known, item, values) in block.by_size.items():
-                    hashes, start, owner = _windows(template, size)
-                    low = np.searchsorted(known, hashes)
-                    for i in np.flatnonzero(known[np.minimum(low, len(known) - 1)] == hashes) if len(known) else ():
+                templates = read_templates(data, bounds)
+                windows = [_Windows(t) for t in templates]
+                for (reading, size), (known, item, values) in block.windows.items():
+                    template = templates[reading]
+                    hashes, inside = windows[reading].of_length(size)
+                    start = np.flatnonzero(maybe[reading, size][hashes >> np.uint64(64 - FILTER_BITS)] & inside)
+                    low, high = (np.searchsorted(known, hashes[start], side) for side in ("left", "right"))
+                    for i in np.flatnonzero(low < high):
                         at = slice(start[i], start[i] + size)
-                        ours = np.where(template.slots[at], template.values[at], 0)
-                        for j in range(low[i], np.searchsorted(known, hashes[i], "right")):
-                            if consistent(ours, values[j]):
-                                hit = hits.setdefault((ids[first + owner[i]], int(item[j])), [0, 0])
-                                hit[0] += 1
-                                hit[1] += int((ours != values[j]).any())
-            rows = [(d, i, n, changed) for (d, i), (n, changed) in hits.items()]
+                        ours, row = np.where(template.slots[at], template.values[at], 0), first + windows[reading].owner[start[i]]
+                        for j in range(low[i], high[i]):
+                            equal = ours == values[j]
+                            same = ~template.slots[at] | template.openers[at] & equal
+                            if same.sum() >= _least_same(reading, size) and consistent(ours, values[j]):
+                                # Several readings may find the same window.
+                                hit, place = hits.setdefault((row, int(item[j])), {}), (first, template.starts[start[i]])
+                                hit[place] = hit.get(place, True) and bool((~equal).any())
+            rows = [(ids[row], i, len(hit), sum(hit.values())) for (row, i), hit in hits.items()]
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (zip(*rows, strict=True) if rows else [()] * 4)], names=["doc_id", "item_id", "n_windows", "n_changed"])
 
     return run

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankwise.llm import arrays as A
-from rankwise.llm.decontamination import _SEPARATOR, Template, read_template
+from rankwise.llm.decontamination import Words, read_words
 
 FEATURE_BITS = 16
 CONFIRMED_SHARE = 0.6
@@ -56,15 +56,14 @@ NOTICES = {
 FAMILIES = [*NOTICES]
 
 
-def _paragraph_words(data: np.ndarray, bounds: np.ndarray) -> tuple[Template, np.ndarray, np.ndarray, np.ndarray]:
+def _paragraph_words(data: np.ndarray, bounds: np.ndarray) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
     """A chunk's words with each paragraph's boundaries among them, and its document and number there."""
-    template = read_template(data, bounds)
-    starts, _, _ = A.word_bounds(data, bounds, _SEPARATOR)
+    words = read_words(data, bounds)
     cuts = np.union1d(bounds[:-1], np.flatnonzero(data == 10) + 1)
     cuts = cuts[cuts < len(data)]
     document = np.searchsorted(bounds, cuts, "right") - 1
     number = np.arange(len(cuts)) - np.searchsorted(document, document)
-    return template, np.r_[np.searchsorted(starts, cuts), len(starts)], document, number
+    return words, np.r_[np.searchsorted(words.starts, cuts), len(words.starts)], document, number
 
 
 def _features(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -95,7 +94,7 @@ def _notice_words() -> list[list[set[int]]]:
     out = []
     for notices in NOTICES.values():
         data = [np.frombuffer(n.encode(), np.uint8) for n in notices]
-        out.append([set(read_template(d, np.array([0, len(d)])).values.tolist()) for d in data])
+        out.append([set(read_words(d, np.array([0, len(d)])).values.tolist()) for d in data])
     return out
 
 
@@ -116,15 +115,15 @@ def fit_license_model(docs: DataFrame, sample: int = 300, steps: int = 150, seed
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text").toArrow().column("text").combine_chunks()
     unknown = []
     for _, data, bounds in A.text_chunks(texts):
-        template, cuts, _, _ = _paragraph_words(data, bounds)
-        unknown += [template.values[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True) if b > a]
+        words, cuts, _, _ = _paragraph_words(data, bounds)
+        unknown += [words.values[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True) if b > a]
     unknown = [p for p in unknown if max(_similar(set(p.tolist()), n) for n in known) < CONFIRMED_SHARE]
     filler = np.concatenate([*unknown, np.arange(1, 1000, dtype=np.uint64)])
     paragraphs, labels = [], []
     for family, notices in enumerate(NOTICES.values()):
         for notice in notices:
             data = np.frombuffer(notice.encode(), np.uint8)
-            words = read_template(data, np.array([0, len(data)])).values
+            words = read_words(data, np.array([0, len(data)])).values
             for _ in range(40):
                 some = words[rng.random(len(words)) > 0.1 * rng.random()]
                 paragraphs.append(np.concatenate([some, rng.choice(filler, rng.integers(0, 4))]))
@@ -169,13 +168,13 @@ def license_notices(docs: DataFrame, model: LicenseModel) -> DataFrame:
         for batch in batches:
             ids, out = batch.column("doc_id").to_pylist(), []
             for first, data, bounds in A.text_chunks(batch.column("text")):
-                template, cuts, document, number = _paragraph_words(data, bounds)
-                if not len(template.values):
+                words, cuts, document, number = _paragraph_words(data, bounds)
+                if not len(words.values):
                     continue
-                odds = model.probabilities(template.values, cuts)
+                odds = model.probabilities(words.values, cuts)
                 for i in np.flatnonzero((odds.argmax(1) < len(FAMILIES)) & (odds[:, :-1].max(1) >= model.certainty) & (np.diff(cuts) > 0)):
                     family = int(odds[i].argmax())
-                    similarity = _similar(set(template.values[cuts[i] : cuts[i + 1]].tolist()), known[family])
+                    similarity = _similar(set(words.values[cuts[i] : cuts[i + 1]].tolist()), known[family])
                     if similarity >= CONFIRMED_SHARE:
                         out.append((ids[first + document[i]], int(number[i]), FAMILIES[family], float(odds[i, family]), similarity))
             columns = list(zip(*out, strict=True)) if out else [()] * 5

@@ -78,6 +78,27 @@ def test_leaks_with_other_numbers_and_names(spark):
     assert found.keys() == {(1, 10), (2, 10)} and found[1, 10] == 0 < found[2, 10]
 
 
+def leaks(spark, docs: list[str], items: list[str]) -> set[tuple[int, int]]:
+    """(document, item) by position."""
+    docs, items = (spark.createDataFrame(list(enumerate(x)), f"{i} long, text string") for i, x in (("doc_id", docs), ("item_id", items)))
+    return {(r["doc_id"], r["item_id"]) for r in D.benchmark_leaks(docs, items).collect()}
+
+
+def test_leaks_with_names_at_sentence_starts_and_longer_values(spark):
+    """Made-up questions."""
+    apples = "Tom has 3 apples. Tom buys 5 more. How many apples does Tom have now?"
+    price = "The shop pays 950 dollars for a table and sells it to Ann for twice as much"
+    docs = [
+        apples.replace("Tom", "Anna"),
+        f"{prose(1, 30)}\n{apples.replace('Tom', 'Mary Ann')} {prose(2, 9)}",
+        apples.replace("Tom", "Anna", 1),
+        price.replace("950", "1,050"),
+        price.replace("950", "1,050.75").replace("Ann", "Mary Ann"),
+        "This is rain. These are 3 apples.",
+    ]
+    assert leaks(spark, docs, [apples, price, "What is rain?"]) == {(0, 0), (1, 0), (2, 0), (3, 1), (4, 1)}
+
+
 def test_licence_notices(spark):
     docs = [(i, f"{prose(i, 40)}\n{prose(i + 500, 20)}") for i in range(100)]
     docs += [(200, f"{prose(9, 30)}\nReleased under the MIT License.\n{prose(8, 30)}"), (201, "Licensed under CC BY-NC 2.0."), (202, None), (203, "")]
