@@ -96,10 +96,12 @@ class Template:
 
 #: Readings of names: whether capitalised words that begin a sentence are names, and whether names in a row are one.
 READINGS = [(False, False), (False, True), (True, False), (True, True)]
+#: The reading without placeholders, which comes after the others.
+VERBATIM = len(READINGS)
 
 
 def read_templates(data: np.ndarray, bounds: np.ndarray, new_sentence: bool = True) -> list[Template]:
-    """The templates of a chunk, one for each of ``READINGS``.
+    """The templates of a chunk: one for each of ``READINGS``, and the words as they are.
 
     Words that begin with a digit are numbers, with their separators and decimals, a unit is
     one of ``UNITS`` after a number, and a capitalised word inside a sentence is a name.
@@ -127,7 +129,8 @@ def read_templates(data: np.ndarray, bounds: np.ndarray, new_sentence: bool = Tr
         if runs:
             at, own = _joined(words, name & np.r_[False, name[:-1]][: len(name)] & (gaps[starts] == gaps[previous]))
         out.append(Template(own.starts, tokens[at], own.values, slots[at], (name & begins)[at], own.bounds))
-    return out
+    none = np.zeros(len(values), bool)
+    return [*out, Template(starts, values, values, none, none, words.bounds)]
 
 
 class _Windows:
@@ -152,10 +155,11 @@ class BenchmarkBlock:
 def _least_same(reading: int, size: int) -> float:
     """How many tokens of a window must be the same in item and document: half of them.
 
+    Windows with more numbers, units and names, as in arithmetic, are found verbatim only.
     Where sentence openers count as names, it is half of a full window also for shorter
     items, or "What is rain?" would be found in "This is rain".
     """
-    return (WINDOW if READINGS[reading][0] else size) / 2
+    return (WINDOW if reading != VERBATIM and READINGS[reading][0] else size) / 2
 
 
 def build_block(items: pa.Table) -> BenchmarkBlock:
@@ -230,7 +234,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, n_windows, n_changed): documents that hold 13 words of a benchmark item in a row.
 
     n_windows counts the matching windows, n_changed those whose slots hold other values.
-    Items of fewer words must occur whole. The benchmark is worked through in blocks of
+    Items of fewer words must occur whole. Numbers, units and names may differ where at least
+    half of the words are the same. The benchmark is worked through in blocks of
     bounded size, each against all documents.
 
     NULL texts match nothing; items without an id are left out, and documents without one

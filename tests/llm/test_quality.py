@@ -99,6 +99,13 @@ def test_leaks_with_names_at_sentence_starts_and_longer_values(spark):
     assert leaks(spark, docs, [apples, price, "What is rain?"]) == {(0, 0), (1, 0), (2, 0), (3, 1), (4, 1)}
 
 
+def test_leaks_made_of_numbers_and_names(spark):
+    """Made-up questions: mostly slots, so only the same values count."""
+    items = ["Compute 12 * 7 + 5", "Sort these: Anna 31, Bob 27, Carol 45, Dave 19, Erin 52, Frank 38, Grace 24, Heidi 61"]
+    docs = [f"{prose(1, 30)}\n{items[0]} {prose(2, 9)}", f"{prose(3, 9)} {items[1]}", "Compute 13 * 8 + 6", items[1].replace("1", "2").replace("7", "8").replace("5", "6")]
+    assert leaks(spark, docs, items) == {(0, 0), (1, 1)}
+
+
 def test_licence_notices(spark):
     docs = [(i, f"{prose(i, 40)}\n{prose(i + 500, 20)}") for i in range(100)]
     docs += [(200, f"{prose(9, 30)}\nReleased under the MIT License.\n{prose(8, 30)}"), (201, "Licensed under CC BY-NC 2.0."), (202, None), (203, "")]
