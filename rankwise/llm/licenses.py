@@ -155,28 +155,81 @@ def fit_license_model(docs: DataFrame, sample: int = 300, steps: int = 150, seed
     return model
 
 
+class NoticeSearch:
+    """Finds runs of neighbouring lines that have enough of a usual notice's words."""
+
+    def __init__(self):
+        notices = [(family, words) for family, notices in enumerate(_notice_words()) for words in notices]
+        self.family, self.sizes = np.array([f for f, _ in notices]), np.array([len(w) for _, w in notices])
+        self.longest = max(len(n.split()) for notices in NOTICES.values() for n in notices)
+        self.vocabulary = np.array(sorted(set().union(*(w for _, w in notices))), np.uint64)
+        # A bit for each word of the vocabulary; the last row is for all other words.
+        i = np.arange(len(self.vocabulary))
+        self.bits = np.zeros((len(i) + 1, len(i) // 64 + 1), np.uint64)
+        self.bits[i, i // 64] = np.uint64(1) << (i % 64).astype(np.uint64)
+        self.notices = [np.bitwise_or.reduce(self.bits[np.searchsorted(self.vocabulary, np.array([*w], np.uint64))]) for _, w in notices]
+
+    def similarity(self, bits: np.ndarray) -> np.ndarray:
+        """By run and family, the largest share of a notice's words that the run has."""
+        out = np.zeros((len(bits), len(FAMILIES)))
+        for family, size, notice in zip(self.family, self.sizes, self.notices, strict=True):
+            out[:, family] = np.maximum(out[:, family], np.bitwise_count(bits & notice).sum(1) / size)
+        return out
+
+    def runs(self, values: np.ndarray, cuts: np.ndarray, document: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(first line, line after the last, similarity by family) of the runs, single lines first.
+
+        Runs stay between lines without words, and end when they are as long as the longest notice.
+        """
+        at = np.minimum(np.searchsorted(self.vocabulary, values), len(self.vocabulary) - 1)
+        words = self.bits[np.where(self.vocabulary[at] == values, at, len(self.vocabulary))]
+        first = np.flatnonzero(np.diff(cuts) > 0)
+        lines = np.zeros((len(document), words.shape[1]), np.uint64)
+        lines[first] = np.bitwise_or.reduceat(words, cuts[first])
+        end, bits, found = first + 1, lines[first], []
+        while len(first):
+            similarity = self.similarity(bits)
+            enough = similarity.max(1) >= CONFIRMED_SHARE
+            found.append((first[enough], end[enough], similarity[enough]))
+            following = np.minimum(end, len(document) - 1)
+            more = (end < len(document)) & (document[following] == document[first]) & (cuts[following + 1] > cuts[following]) & (cuts[end] - cuts[first] < self.longest)
+            first, end, bits = first[more], end[more] + 1, bits[more] | lines[following[more]]
+        return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+
+
 def license_notices(docs: DataFrame, model: LicenseModel) -> DataFrame:
-    """(doc_id, paragraph, family, probability, similarity): every paragraph that is a licence notice.
+    """(doc_id, paragraph, family, probability, similarity): every licence notice.
 
-    Paragraphs end at newlines and count from 0 in each document. similarity is the share
-    of a usual notice's words that the paragraph has; 0.6 confirms the family. NULL and
-    empty texts have no notices; repeated documents are all reported.
+    Paragraphs end at newlines and count from 0 in each document. A notice wrapped over
+    several lines is reported once, at its first line. similarity is the share of a usual
+    notice's words that the lines have; 0.6 confirms the family. NULL and empty texts have
+    no notices; repeated documents are all reported.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _notice_words()
+        search = NoticeSearch()
         for batch in batches:
             ids, out = batch.column("doc_id").to_pylist(), []
             for first, data, bounds in A.text_chunks(batch.column("text")):
                 words, cuts, document, number = _paragraph_words(data, bounds)
                 if not len(words.values):
                     continue
-                odds = model.probabilities(words.values, cuts)
-                for i in np.flatnonzero((odds.argmax(1) < len(FAMILIES)) & (odds[:, :-1].max(1) >= model.certainty) & (np.diff(cuts) > 0)):
-                    family = int(odds[i].argmax())
-                    similarity = _similar(set(words.values[cuts[i] : cuts[i + 1]].tolist()), known[family])
-                    if similarity >= CONFIRMED_SHARE:
-                        out.append((ids[first + document[i]], int(number[i]), FAMILIES[family], float(odds[i, family]), similarity))
+                start, end, similarity = search.runs(words.values, cuts, document)
+                if not len(start):
+                    continue
+                length = cuts[end] - cuts[start]
+                own = np.r_[0, np.cumsum(length)]
+                odds = model.probabilities(words.values[np.arange(own[-1]) + np.repeat(cuts[start] - own[:-1], length)], own)
+                family = odds[:, :-1].argmax(1)
+                each = np.arange(len(start))
+                odds, similarity, unknown = odds[each, family], similarity[each, family], odds[:, -1]
+                sure = np.flatnonzero((odds > unknown) & (odds >= model.certainty) & (similarity >= CONFIRMED_SHARE))
+                taken = np.zeros(len(document), bool)
+                # Single lines, then the runs that have most of a notice and least besides.
+                for i in sure[np.lexsort((length[sure], -similarity[sure], end[sure] - start[sure] > 1))]:
+                    if not taken[start[i] : end[i]].any():
+                        taken[start[i] : end[i]] = True
+                        out.append((ids[first + document[start[i]]], int(number[start[i]]), FAMILIES[family[i]], float(odds[i]), float(similarity[i])))
             columns = list(zip(*out, strict=True)) if out else [()] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.string(), pa.float64(), pa.float64()), strict=True)], names=["doc_id", "paragraph", "family", "probability", "similarity"])
 

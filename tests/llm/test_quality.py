@@ -106,9 +106,29 @@ def test_leaks_made_of_numbers_and_names(spark):
     assert leaks(spark, docs, items) == {(0, 0), (1, 1)}
 
 
+GPL_HEADER = """/*
+ * frobnicate.c - turns rivers into stones
+ *
+ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version.
+ *
+ * This program is distributed in the hope that it will be useful,
+ * but WITHOUT ANY WARRANTY; without even the implied warranty of
+ * MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.
+ */"""
+
+BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions
+are met:
+1. Redistributions of source code must retain the above copyright notice."""
+
+
 def test_licence_notices(spark):
     docs = [(i, f"{prose(i, 40)}\n{prose(i + 500, 20)}") for i in range(100)]
     docs += [(200, f"{prose(9, 30)}\nReleased under the MIT License.\n{prose(8, 30)}"), (201, "Licensed under CC BY-NC 2.0."), (202, None), (203, "")]
+    docs += [(204, GPL_HEADER), (205, f"{prose(7, 30)}\n\n{BSD_CONDITIONS}")]
     docs = spark.createDataFrame(docs, "doc_id long, text string")
     found = {(r["doc_id"], r["paragraph"], r["family"]) for r in LI.license_notices(docs, LI.fit_license_model(docs)).collect()}
-    assert found == {(200, 1, "mit"), (201, 0, "creative_commons")}
+    assert found == {(200, 1, "mit"), (201, 0, "creative_commons"), (204, 3, "gpl"), (205, 2, "bsd")}
