@@ -2,8 +2,9 @@
 
 1. Shingles are weighted by how often the text has them and how rare they are.
 2. Improved consistent weighted sampling gives each text samples that two texts share
-   with a probability equal to their weighted Jaccard similarity. Bands of samples are
-   hashed; texts that agree in a band are candidates.
+   with a probability equal to their weighted Jaccard similarity. As many plain samples
+   ignore weights and counts, for texts that repeat the same shingles more or less often.
+   Bands of samples are hashed; texts that agree in a band are candidates.
 3. Candidates are verified on their whole texts, and the links joined to groups.
 
 Copies of one text count once until the end. Small buckets compare all their texts; in a
@@ -41,7 +42,7 @@ _rng = np.random.default_rng(20260102)
 _r, _c = (_rng.gamma(2, 1, 1 << _TABLE_BITS).astype(np.float32) for _ in range(2))
 _beta = _rng.random(1 << _TABLE_BITS, np.float32)
 _log_c, _per_r = np.log(_c), 1 / _r
-_PICKS = _rng.integers(1, 1 << 63, BANDS * ROWS, dtype=np.uint64) | np.uint64(1)
+_PICKS, _PLAIN_PICKS = (_rng.integers(1, 1 << 63, BANDS * ROWS, dtype=np.uint64) | np.uint64(1) for _ in range(2))
 
 
 def shingles(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -128,6 +129,12 @@ def weighted_samples(hashes: np.ndarray, log_weights: np.ndarray, bounds: np.nda
     return out
 
 
+def plain_samples(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Like ``weighted_samples``, with every distinct shingle weighing the same."""
+    starts = bounds[:-1][np.diff(bounds) > 0]
+    return np.stack([np.minimum.reduceat(hashes * pick, starts) for pick in _PLAIN_PICKS], 1)
+
+
 def _signer(rarity: Rarity):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -137,7 +144,8 @@ def _signer(rarity: Rarity):
                 if not len(hashes):
                     continue
                 samples = weighted_samples(hashes, rarity.log_weights(hashes, counts), own).view(np.uint32).astype(np.uint64)
-                keys = np.full((len(samples), BANDS), 1, np.uint64) * np.arange(1, BANDS + 1, dtype=np.uint64)
+                samples = np.concatenate([samples, plain_samples(hashes, own)], 1)
+                keys = np.full((len(samples), 2 * BANDS), 1, np.uint64) * np.arange(1, 2 * BANDS + 1, dtype=np.uint64)
                 for row in range(ROWS):
                     keys = A.mix(keys * np.uint64(0x9E3779B97F4A7C15) + samples[:, row::ROWS])
                 for i, key in zip(np.flatnonzero(np.diff(own)), A.signed(keys), strict=True):

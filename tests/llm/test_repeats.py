@@ -77,6 +77,12 @@ def test_near_duplicates_are_grouped(documents):
     assert groups == {i: 1 if i <= 3 else i for i in range(1, 13)}
 
 
+def test_texts_that_repeat_their_body_are_near_duplicates(spark):
+    """Every second text has the one before it three times: nearly the same shingles, in other numbers."""
+    docs = spark.createDataFrame([(i, " ".join([prose(i // 2, 120)] * (1 + i % 2 * 2))) for i in range(40)], "doc_id long, text string")
+    assert {r["doc_id"]: r["group"] for r in N.near_duplicate_groups(docs).collect()} == {i: i - i % 2 for i in range(40)}
+
+
 def test_groups_of_a_shared_bucket_are_compared(spark, monkeypatch):
     """All texts share one bucket and no link is known yet: what is found joins the groups that brute force finds."""
     monkeypatch.setattr(N, "BLOCK_TEXTS", 7)
