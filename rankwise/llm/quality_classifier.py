@@ -99,14 +99,18 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, sample: int = 8000) ->
 
     ``labels`` has doc_id and quality; rows of 1 are the trusted positives, and their
     share among the labelled rows is the estimated class prior. Samples are picked by a
-    hash of the id; the held-out fifth is never used. Without labels or without unlabelled
-    documents, every document scores 0.5 or more.
+    hash of the id; the held-out fifth is never used. Where every document has a label, all
+    of them, without their labels, are the unlabelled ones. Without labels, every document
+    scores 0.5 or more.
     """
     known = labels.where(F.col("quality").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
     prior = known.agg(F.avg((F.col("quality") == 1).cast("double"))).first()[0]
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
     positive = known.where("quality = 1").select("doc_id", F.lit(True).alias("positive")).orderBy(*order).limit(sample)
-    others = docs.select("doc_id").where(~held_out(F.col("doc_id"))).join(labels.select("doc_id"), "doc_id", "left_anti")
+    training = docs.select("doc_id").where(~held_out(F.col("doc_id")))
+    others = training.join(labels.select("doc_id"), "doc_id", "left_anti")
+    if others.isEmpty():
+        others = training.distinct()
     chosen = positive.unionByName(others.select("doc_id", F.lit(False).alias("positive")).orderBy(*order).limit(sample))
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("positive", "text").mapInArrow(_features, "positive boolean, features array<double>").toArrow()
     good = rows.column("positive").to_numpy()

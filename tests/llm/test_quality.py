@@ -78,6 +78,14 @@ def test_leaks_with_other_numbers_and_names(spark):
     assert found.keys() == {(1, 10), (2, 10)} and found[1, 10] == 0 < found[2, 10]
 
 
+def test_classifier_where_every_document_has_a_label(spark):
+    docs, labels = labelled(spark)
+    docs = docs.join(labels.select("doc_id"), "doc_id")
+    truth = {r["doc_id"]: r["quality"] for r in labels.collect()}
+    rows = C.score_quality(docs, C.fit_quality_model(docs, labels)).collect()
+    assert {r["doc_id"]: r["predicted"] for r in rows} == truth
+
+
 def leaks(spark, docs: list[str], items: list[str]) -> set[tuple[int, int]]:
     """(document, item) by position."""
     docs, items = (spark.createDataFrame(list(enumerate(x)), f"{i} long, text string") for i, x in (("doc_id", docs), ("item_id", items)))
