@@ -1,8 +1,7 @@
-"""Shared fixtures: one local Spark session and the test-table folders."""
+"""One local Spark session for all tests."""
 
 from __future__ import annotations
 
-import os
 import sys
 import tempfile
 from pathlib import Path
@@ -13,11 +12,6 @@ from pyspark.sql import SparkSession
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
 
-def data_dir(scale: str) -> str:
-    """Folder of one scale of the test tables (``sf0.001``, ``sf0.01``, ``sf0.1`` or ``odd``)."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
-
-
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")

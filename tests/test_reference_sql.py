@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_dir
 from compare import compare, duck
 from rankwise.plans import scoring_jobs as SJ
 from rankwise.plans.reference_sql import ORACLES
+from table_folders import data_dir
 
 SCALES = ("sf0.01", "odd")
 

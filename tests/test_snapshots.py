@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import compare, duck
-from conftest import data_dir
 from rankwise.sources.snapshots import INPUT_TABLES, ROW_COUNTS_SQL, snapshot_tables
 from rankwise.sources.tables import SchemaMismatch, table_path
+from table_folders import data_dir
 
 
 def test_counts_match_sql_and_rerun_replaces(spark, tmp_path):

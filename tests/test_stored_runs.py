@@ -6,12 +6,12 @@ import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
-from conftest import data_dir
 from pyspark.sql import functions as F
 from rankwise.plans import reviews as RV
 from rankwise.plans import scores as S
 from rankwise.plans import scoring_jobs as SJ
 from rankwise.plans.scoring_job import StageStore
+from table_folders import data_dir
 
 
 def test_runs_of_other_inputs_stay_apart_and_replaced_tables_count(spark, tmp_path):

@@ -10,13 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import compare, duck
-from conftest import data_dir
 from rankwise.plans import review_jobs as RJ
 from rankwise.plans import reviews as RV
 from rankwise.plans import scoring_jobs as SJ
 from rankwise.plans.reference_sql import NEGATIVE_CONTENT_ALERTS_SQL
 from rankwise.sources.tables import TableSet, read_table
 from rankwise.streaming import jobs as ST
+from table_folders import data_dir
 
 
 def test_dedup_stream_keeps_each_result_once(spark):
