@@ -4,7 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rankwise.llm import decontamination, licenses, quality_classifier, quality_rules, source_mix, suffix_arrays, suffix_automata, url_rules
+from rankwise.llm import (
+    decontamination,
+    fill_in_middle,
+    lexical_search,
+    licenses,
+    packing,
+    quality_classifier,
+    quality_rules,
+    source_mix,
+    suffix_arrays,
+    suffix_automata,
+    url_rules,
+)
 from rankwise.llm import near_duplicates as near_duplicate_search
 
 
@@ -66,3 +78,19 @@ def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Licence notices in all documents, by family."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     return licenses.license_notices(docs, licenses.fit_license_model(docs))
+
+
+def middle_tasks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training, with digests of both texts."""
+    return fill_in_middle.fill_in_middle_report(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+
+
+def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where the tokens of every document lie in training sequences of 1,024 tokens."""
+    return packing.packing_report(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+
+
+def benchmark_search(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 documents that match the words of each benchmark item best."""
+    docs, benchmark = (spark.read.parquet(f"{sf_dir}/{t}.parquet") for t in ("documents", "benchmark"))
+    return lexical_search.rank_documents(docs, benchmark)
