@@ -310,8 +310,9 @@ def rank_documents(docs: DataFrame, queries: DataFrame, top: int = TOP) -> DataF
     write_table(spark.createDataFrame([], f"item_id {id_type}, rank int, doc_id long, score long"), f"{folder}/ranks/block=0")
     for number, block in enumerate(_query_texts(queries), 1):
         wanted = spark.createDataFrame([(bytearray(t),) for t in {t for _, text in block for t in text}], "term binary")
+        # A block has QUERY_TERMS terms or those of one query, so they go to the entries, not the entries to them.
         entries = table.select(F.explode(F.arrays_zip("terms", "holders")).alias("e")).select(F.col("e.terms").alias("term"), "e.holders")
-        holders = {bytes(r[0]): r[1] for r in entries.join(wanted, "term").groupBy("term").agg(F.sum("holders")).collect()}
+        holders = {bytes(r[0]): r[1] for r in entries.join(F.broadcast(wanted), "term").groupBy("term").agg(F.sum("holders")).collect()}
         found = _search(docs, table, query_block([text for _, text in block], holders, corpus), top)
         items = spark.createDataFrame([(i, item_id) for i, (item_id, _) in enumerate(block)], f"query long, item_id {id_type}")
         write_table(found.join(items, "query").select("item_id", "rank", "doc_id", "score"), f"{folder}/ranks/block={number}")
