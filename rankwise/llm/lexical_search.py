@@ -263,20 +263,21 @@ def _top_ranks(scores: DataFrame, top: int) -> DataFrame:
     return scores.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
 
 
-def _search(docs: DataFrame, table: DataFrame, queries: QueryBlock, top: int) -> DataFrame:
+def _search(docs: DataFrame, table: DataFrame, queries: QueryBlock, top: int, folder: str) -> DataFrame:
     """(query, doc_id, score, rank) of the best documents of each query of a block."""
 
-    def score(doc_ids: DataFrame) -> DataFrame:
-        wanted = doc_ids.select(F.col("doc_id").alias("wanted")).distinct()
+    def score(doc_ids: DataFrame, name: str) -> DataFrame:
+        # Stored, so that Spark knows their size before it decides whether the texts need a shuffle.
+        wanted = write_table(doc_ids.select(F.col("doc_id").alias("wanted")).distinct(), f"{folder}/{name}")
         texts = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi")
         return _top_ranks(texts.mapInArrow(_scored(queries, top), SCORES), top)
 
     table = table.select("doc_ids", "width", "sizes", "slices")
-    first = score(_top_ranks(table.mapInArrow(_largest_bounds(queries, top), SCORES), top))
+    first = score(_top_ranks(table.mapInArrow(_largest_bounds(queries, top), SCORES), top), "best")
     thresholds = np.ones(queries.size, np.int64)
     for query, least in first.where(F.col("rank") == top).select("query", "score").collect():
         thresholds[query] = least
-    return score(table.mapInArrow(_not_excluded(queries, thresholds), "doc_id long"))
+    return score(table.mapInArrow(_not_excluded(queries, thresholds), "doc_id long"), "not_excluded")
 
 
 def _query_texts(queries: DataFrame) -> Iterator[list[tuple]]:
@@ -313,7 +314,7 @@ def rank_documents(docs: DataFrame, queries: DataFrame, top: int = TOP) -> DataF
         # A block has QUERY_TERMS terms or those of one query, so they go to the entries, not the entries to them.
         entries = table.select(F.explode(F.arrays_zip("terms", "holders")).alias("e")).select(F.col("e.terms").alias("term"), "e.holders")
         holders = {bytes(r[0]): r[1] for r in entries.join(F.broadcast(wanted), "term").groupBy("term").agg(F.sum("holders")).collect()}
-        found = _search(docs, table, query_block([text for _, text in block], holders, corpus), top)
+        found = _search(docs, table, query_block([text for _, text in block], holders, corpus), top, f"{folder}/candidates/{number}")
         items = spark.createDataFrame([(i, item_id) for i, (item_id, _) in enumerate(block)], f"query long, item_id {id_type}")
         write_table(found.join(items, "query").select("item_id", "rank", "doc_id", "score"), f"{folder}/ranks/block={number}")
     return spark.read.parquet(f"{folder}/ranks").drop("block")
