@@ -48,7 +48,7 @@ SIGNATURES = "width long, doc_ids array<long>, sizes array<long>, slices binary,
 SIGNATURES_SCHEMA = pa.schema([
     ("width", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())),
     ("slices", pa.binary()), ("terms", pa.list_(pa.binary())), ("holders", pa.list_(pa.int64())),
-])
+])
 SCORES = "query long, doc_id long, score long"
 SCORES_SCHEMA = pa.schema([("query", pa.int64()), ("doc_id", pa.int64()), ("score", pa.int64())])
 
