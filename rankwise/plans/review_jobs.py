@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankwise.plans import reviews as RV
+from rankwise.plans import topic_grid as TG
 from rankwise.plans import topic_tagging as TT
 from rankwise.plans import topics as TP
-from rankwise.sources.sinks import run_folder, write_table
+from rankwise.sources.sinks import StageStore, run_folder, workspace, write_table
 from rankwise.sources.tables import TableSet
 
 LSI_TOPICS = 50
@@ -262,3 +263,23 @@ def review_topic_tagging(spark: SparkSession, tables_dir: str, model_dir: str |
     model_dir = model_dir or run_folder(spark, "topic_tagger")
     TT.fit_topic_tagger(TP.labelled_reviews(_annotations(spark, tables_dir))).write().overwrite().save(model_dir)
     return TT.tag_reviews(TableSet(spark, tables_dir)["reviews"], PipelineModel.load(model_dir))
+
+
+def topic_grid_search(spark: SparkSession, annotations: DataFrame, tables_dir: str) -> DataFrame:
+    """Scores of every grid setting over ``annotations``; models and rules are kept for ``topic_grid_models``."""
+    return TG.run_grid_search(annotations, _search_folder(spark, tables_dir))
+
+
+def _search_folder(spark: SparkSession, tables_dir: str) -> str:
+    """Where the search over a folder's annotations is kept: another one once they change."""
+    return f"{workspace(spark)}/topic_grid_search/{TableSet(spark, tables_dir).state(['review_annotations'])}"
+
+
+def topic_grid_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nodes of the best setting's trees, to read a model's rules; searches first if no search is kept."""
+    folder = _search_folder(spark, tables_dir)
+    rules = StageStore(spark, folder).read("rules")
+    if rules is None:
+        TG.run_grid_search(_annotations(spark, tables_dir), folder)
+        rules = spark.read.parquet(f"{folder}/rules")
+    return rules.select("topic", "node", "ngram", "threshold", "reviews", "positives", "prediction")

@@ -9,7 +9,9 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import uuid
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -59,6 +61,29 @@ def replace_partition(df: DataFrame, path: str, column: str, value: object) -> N
     df.write.mode("overwrite").parquet(f"{path}/{column}={value}")
 
 
+class StageStore:
+    """Stage tables of one run; a stage is complete once its table was written whole."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+
+    def read(self, stage: str) -> DataFrame | None:
+        """The stored stage, or None if the run has not completed it."""
+        try:
+            self.spark.read.text(f"{self.folder}/{stage}/_SUCCESS")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+        return self.spark.read.parquet(f"{self.folder}/{stage}")
+
+    def stage(self, stage: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """Return the stored stage, computing and storing it first unless this run completed it."""
+        stored = self.read(stage)
+        return write_table(build(), f"{self.folder}/{stage}") if stored is None else stored
+
+
 def publish_jdbc(df: DataFrame, url: str, table: str, mode: str = "truncate", properties: dict | None = None) -> None:
     """Publish a stage to a warehouse table over JDBC.
 

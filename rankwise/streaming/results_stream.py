@@ -120,10 +120,10 @@ def start_complaint_alerts(
 
 
 def latest_batch(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The output of the newest micro-batch of a complete-mode job."""
+    """The output of the newest micro-batch of a complete-mode job; no rows if none had any."""
     batches = spark.read.parquet(out_dir)
     newest = batches.agg(F.max("batch_id")).first()[0]
-    return spark.read.parquet(f"{out_dir}/batch_id={newest}")
+    return batches.drop("batch_id") if newest is None else spark.read.parquet(f"{out_dir}/batch_id={newest}")
 
 
 def start_search_scores(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rankwise.plans import reviews as RV
 from rankwise.plans import scores as S
 from rankwise.plans import scoring_jobs as SJ
-from rankwise.plans.scoring_job import StageStore
+from rankwise.sources.sinks import StageStore
 from table_folders import data_dir
 
 
