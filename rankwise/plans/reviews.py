@@ -1,9 +1,8 @@
 """Similar-review search: cohort selection, tokens, vocabulary, latent semantic index and cosine ranking.
 
 Text is split, filtered and counted with native array functions; the count
-matrix is kept as a long (review, token, count) table. The truncated SVD is
-MLlib's ``RowMatrix.computeSVD`` (ARPACK with distributed Gramian products),
-and every projection and similarity is a join plus grouped sums.
+matrix is kept as a long (review, token, count) table. Its truncated SVD leaves the
+term loadings in a table, and every projection and similarity is a join plus grouped sums.
 """
 
 from __future__ import annotations
@@ -11,14 +10,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.mllib.linalg import SparseVector, VectorUDT
-from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from rankwise.functions.parsing import ascii_only
 from rankwise.operators.relational import consecutive_ids
+from rankwise.operators.singular_vectors import largest_singular_vectors
 
 # Cohort rules of the physician-review study: the industry kept, words that mark other care
 # types in a location name or comment, tenants left out and tenant types left out.
@@ -157,70 +154,18 @@ def bag_of_words(tokens: DataFrame, vocabulary: DataFrame) -> DataFrame:
     )
 
 
-def _sparse_rows(bag: DataFrame, size: int) -> DataFrame:
-    """One MLlib sparse count vector per review (the RowMatrix input)."""
-
-    def build(entries):
-        entries = sorted(entries)
-        return SparseVector(size, [i for i, _ in entries], [float(v) for _, v in entries])
-
-    to_vector = F.udf(build, VectorUDT())
-    grouped = bag.groupBy("id").agg(F.collect_list(F.struct("token_id", "n")).alias("_entries"))
-    return grouped.select(to_vector("_entries").alias("features"))
-
-
-# Vocabularies up to this size take the SVD from the Gramian (one aggregation pass, a
-# vocabulary-squared matrix of doubles); larger ones use MLlib's distributed ARPACK solver.
-GRAMIAN_MAX_COLUMNS = 4096
-
-
-def _svd_from_gramian(gram: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Largest k singular values and right singular vectors from A^T A (dropping a null space)."""
-    w, vecs = np.linalg.eigh(gram)
-    order = np.argsort(w)[::-1][:k]
-    w, vecs = w[order], vecs[:, order]
-    tol = (w[0] if len(w) else 0.0) * gram.shape[0] * np.finfo(float).eps * 10
-    keep = w > tol
-    return np.sqrt(w[keep]), vecs[:, keep]
-
-
 def lsi_fit(bag: DataFrame, vocabulary: DataFrame, topics: int = 50) -> tuple[DataFrame, DataFrame]:
     """Truncated SVD of the raw review-by-token count matrix.
 
-    Small vocabularies are solved from the Gramian A^T A (aggregated over the rows in one
-    pass, then an eigen-decomposition); larger ones with MLlib's distributed solver.
     Returns (singular values: topic, singular_value) and (loadings: token, token_id, loadings),
     the right singular vectors with each vector's largest-magnitude entry made positive.
     No centring, weighting or normalisation is applied. Fewer than ``topics`` rows come back
     when the matrix has lower rank.
     """
-    spark = bag.sparkSession
-    size = vocabulary.count()
-    rows = _sparse_rows(bag, size).persist()
-    k = min(topics, size)
-    matrix = RowMatrix(rows, numCols=size)
-    if size <= GRAMIAN_MAX_COLUMNS:
-        s, v = _svd_from_gramian(np.asarray(matrix.computeGramianMatrix().toArray()), k)
-    else:
-        svd = matrix.computeSVD(k, computeU=False)
-        s = np.asarray(svd.s.toArray())
-        v = np.asarray(svd.V.toArray()).reshape(size, -1)[:, : len(s)]
-    rows.unpersist()
-    if v.size:
-        pivot = np.abs(v).argmax(axis=0)
-        signs = np.where(v[pivot, np.arange(v.shape[1])] < 0, -1.0, 1.0)
-        v = v * signs
-    values = spark.createDataFrame(
-        [(int(t), float(x)) for t, x in enumerate(s)],
-        T.StructType([T.StructField("topic", T.IntegerType()), T.StructField("singular_value", T.DoubleType())]),
-    )
-    loadings_schema = T.StructType(
-        [T.StructField("token_id", T.IntegerType()), T.StructField("loadings", T.ArrayType(T.DoubleType()))]
-    )
-    loadings = spark.createDataFrame(
-        [(i, [float(x) for x in v[i]]) for i in range(size)], loadings_schema
-    ).join(vocabulary.select("token", "token_id"), "token_id").select("token", "token_id", "loadings")
-    return values, loadings
+    entries = bag.select(F.xxhash64("id").alias("row"), F.col("token_id").cast("long").alias("col"), F.col("n").alias("value"))
+    values, vectors = largest_singular_vectors(entries, vocabulary.select(F.col("token_id").cast("long").alias("key")), topics)
+    loadings = vocabulary.select("token", "token_id").join(vectors, F.col("token_id") == F.col("key")).select("token", "token_id", F.col("vector").alias("loadings"))
+    return bag.sparkSession.createDataFrame(list(enumerate(values.tolist())), "topic int, singular_value double"), loadings
 
 
 def lsi_topics(loadings: DataFrame, topics: int = 10, words: int = 10) -> DataFrame:
