@@ -9,14 +9,18 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer
+from pyspark.ml.feature import IDF, CountVectorizer, ElementwiseProduct, Normalizer
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankwise.plans import topics as TP
 
+# The vectorizer keeps only its most frequent n-grams unless told how many there may be.
+ALL_NGRAMS = (1 << 31) - 1
+
 
 def _with_ngrams(reviews: DataFrame) -> DataFrame:
     """``reviews`` with their lower-cased words and pairs, stop words left out; none for a NULL comment."""
@@ -28,13 +32,15 @@ def _with_ngrams(reviews: DataFrame) -> DataFrame:
 
 def fit_topic_tagger(labelled: DataFrame, tree: TP.TreeSettings = TP.TreeSettings(), threads: int = 8) -> PipelineModel:
     """Fit one tree per topic on labelled reviews (comment, topics_list); at least one needs a word."""
-    weights = Pipeline(stages=[
-        CountVectorizer(inputCol="_ngrams", outputCol="_counts"),
-        IDF(inputCol="_counts", outputCol="_tfidf"),
+    ngrams = _with_ngrams(labelled)
+    counter = CountVectorizer(inputCol="_ngrams", outputCol="_counts", vocabSize=ALL_NGRAMS).fit(ngrams)
+    # One more than MLlib's inverse frequency, so that an n-gram of every review still counts.
+    rarity = IDF(inputCol="_counts").fit(counter.transform(ngrams)).idf
+    features = PipelineModel([
+        counter,
+        ElementwiseProduct(inputCol="_counts", outputCol="_tfidf", scalingVec=Vectors.dense(rarity.toArray() + 1)),
         Normalizer(inputCol="_tfidf", outputCol="_features"),
     ])
-    ngrams = _with_ngrams(labelled)
-    features = weights.fit(ngrams)
     data = features.transform(ngrams).select("_features", "topics_list").persist()
 
     def fit(topic: str) -> DecisionTreeClassificationModel:

@@ -28,3 +28,11 @@ def test_saved_model_tags_new_reviews(spark, tmp_path):
     tags = dict(found)
     assert all(tags[f"upper{i}"] == tags[i] for i, _, _ in rows[120:])
     assert all(tags[i] == topics for i, _, topics in rows[120:] if topics)
+
+
+def test_words_of_every_review_keep_a_weight(spark):
+    labelled = spark.createDataFrame([("a", "visit invoice", ["billing"]), ("b", "visit nurse", ["care"])], "id string, comment string, topics_list array<string>")
+    tagger = TT.fit_topic_tagger(labelled)
+    counter, weights = tagger.stages[0], tagger.stages[1].getScalingVec()
+    assert len(counter.vocabulary) == 5
+    assert weights[counter.vocabulary.index("visit")] == 1.0
