@@ -10,19 +10,19 @@
 Copies of one text count once until the end. Small buckets compare all their texts; in a
 large one every text is compared with the bucket's hubs, the texts that meet most others,
 so candidates grow with the number of texts and not with its square. That joins most large
-buckets to one group. Where a bucket still holds several groups, texts of different groups
-are compared too, block by block, so that no link between two groups is missed.
+buckets to one group. Where a bucket still holds several groups, its texts are joined on
+their rarest shingles: two similar texts must share one of them, so that no link between
+two groups is missed, and texts that merely resemble each other are not compared.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankwise.llm import arrays as A
@@ -34,8 +34,7 @@ BANDS, ROWS = 16, 4
 FREQUENCY_BITS = 18
 SMALL_BUCKET = 6
 HUB_LINKS = 500
-BLOCK_TEXTS = 200
-BLOCK_COLUMNS = 8192
+NEARLY = 1 - 1e-5  # leaves room for rounding where bounds are compared
 
 _TABLE_BITS = 16
 _rng = np.random.default_rng(20260102)
@@ -155,13 +154,18 @@ def _signer(rarity: Rarity):
     return run
 
 
-def candidate_pairs(texts: DataFrame) -> DataFrame:
-    """(hub, other, n) from (doc_id, bands): pairs to verify, each once; n is the largest bucket they share."""
+def shared_buckets(texts: DataFrame) -> DataFrame:
+    """(band, doc_id, n, met) from (doc_id, bands): the buckets of several texts.
+
+    n is the bucket's size; met adds up the sizes of all buckets that a text is in.
+    """
     entries = texts.select("doc_id", F.explode("bands").alias("band"))
-    sizes = entries.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    entries = entries.join(sizes, "band")
-    met = entries.groupBy("doc_id").agg(F.sum("n").alias("met"))
-    entries = entries.join(met, "doc_id")
+    entries = entries.withColumn("n", F.count("*").over(Window.partitionBy("band"))).where("n > 1")
+    return entries.withColumn("met", F.sum("n").over(Window.partitionBy("doc_id")))
+
+
+def candidate_pairs(entries: DataFrame) -> DataFrame:
+    """(hub, other, n) from ``shared_buckets``: pairs to verify, each once; n is the largest bucket they share."""
     small = entries.where(F.col("n") <= SMALL_BUCKET).groupBy("band").agg(F.sort_array(F.collect_list("doc_id")).alias("ids"), F.max("n").alias("n"))
     small = small.select("ids", "n", F.posexplode("ids").alias("i", "hub")).select("hub", F.explode(F.slice("ids", F.col("i") + 2, F.size("ids"))).alias("other"), "n")
     large = entries.where(F.col("n") > SMALL_BUCKET)
@@ -209,79 +213,57 @@ def verified_links(docs: DataFrame, pairs: DataFrame, rarity: Rarity) -> DataFra
     return rows.mapInArrow(_verifier(rarity), "a long, b long")
 
 
-def unsettled_blocks(texts: DataFrame, groups: DataFrame) -> DataFrame:
-    """(band, low, high, part, doc_id, group): the texts of large buckets that hold several groups.
-
-    A bucket's texts are dealt into parts of bounded size; every two parts, and each with
-    itself, are a block (low, high) that one task compares.
-    """
-    entries = texts.join(groups, "doc_id", "left").select("doc_id", F.coalesce("group", "doc_id").alias("group"), F.explode("bands").alias("band"))
-    buckets = entries.groupBy("band").agg(F.count("*").alias("n"), F.min("group").alias("a"), F.max("group").alias("b"))
-    buckets = buckets.where((F.col("n") > SMALL_BUCKET) & (F.col("a") != F.col("b"))).select("band", F.ceil(F.col("n") / BLOCK_TEXTS).alias("parts"))
-    dealt = entries.join(buckets, "band").withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts"))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    return dealt.select("band", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "doc_id", "group")
+def unsettled_texts(entries: DataFrame, groups: DataFrame) -> DataFrame:
+    """(doc_id, group): the texts of large buckets that hold several groups."""
+    by_band = Window.partitionBy("band")
+    large = entries.where(F.col("n") > SMALL_BUCKET).join(groups, "doc_id", "left").select("band", "doc_id", F.coalesce("group", "doc_id").alias("group"))
+    several = F.min("group").over(by_band) != F.max("group").over(by_band)
+    return large.withColumn("several", several).where("several").select("doc_id", "group").distinct()
 
 
-def block_similarity(texts: list[tuple[np.ndarray, np.ndarray]], left: np.ndarray, right: np.ndarray, rarity: Rarity) -> np.ndarray:
-    """The larger of weighted and plain Jaccard similarity of each left text with each right one.
+def _rarest_shingles(rarity: Rarity, order: Rarity):
+    """Rows of the rarest shingles of each text, as many as a similar text may lack, and one more.
 
-    ``texts`` are distinct shingles with their counts. The n-th occurrence of a shingle is a
-    column of its own, so that shared weights are products of sparse rows, summed over
-    slices of columns.
+    ``rest`` is the weight of a shingle and of all that are more frequent, ``total`` that of
+    the whole text; ``n_rest`` and ``n_total`` count distinct shingles.
     """
-    hashes, counts = (np.concatenate(x) for x in zip(*texts, strict=True))
-    owner = np.repeat(np.repeat(np.arange(len(texts)), [len(h) for h, _ in texts]), counts)
-    occurrence = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    weight = np.repeat(rarity.of(hashes, np.ones(len(hashes), np.float32)), counts)
-    features = A.mix(np.repeat(hashes, counts) + occurrence.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    _, column, seen = np.unique(features, return_inverse=True, return_counts=True)
-    column = np.where(seen > 1, np.cumsum(seen > 1) - 1, -1)[column]
-    order = np.argsort(column, kind="stable")
-    cuts = np.searchsorted(column[order], np.arange(0, column.max() + 1 + BLOCK_COLUMNS, BLOCK_COLUMNS))
-    best = np.zeros((len(left), len(right)))
-    for values in (np.sqrt(weight), (occurrence == 0).astype(np.float32)):
-        total = np.bincount(owner, values.astype(np.float64) ** 2, len(texts))
-        shared = np.zeros_like(best)
-        for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
-            at, rows = order[a:b], np.zeros((len(texts), BLOCK_COLUMNS), np.float32)
-            rows[owner[at], column[at] - i * BLOCK_COLUMNS] = values[at]
-            shared += rows[left] @ rows[right].T
-        best = np.maximum(best, shared / (total[left][:, None] + total[right] - shared))
-    return best
-
-
-def _block_verifier(rarity: Rarity):
-    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = list(zip(*(batch.column(c).to_pylist() for c in ("band", "low", "high", "part", "doc_id", "group")), strict=True))
+            ids, groups = (batch.column(c).to_numpy() for c in ("doc_id", "group"))
             for first, data, bounds in A.text_chunks(batch.column("text")):
                 hashes, counts, own = shingles(data, bounds)
-                for i in range(len(own) - 1):
-                    yield *rows[first + i], (hashes[own[i] : own[i + 1]], counts[own[i] : own[i + 1]])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (_, low, high), block in groupby(entries(batches), key=lambda e: e[:3]):
-            part, ids, groups, texts = zip(*(e[3:] for e in block), strict=True)
-            part, ids, groups = np.array(part), np.array(ids), np.array(groups)
-            left, right = np.flatnonzero(part == low), np.flatnonzero(part == high)
-            if not len(left) or not len(right) or (groups == groups[0]).all():
-                continue
-            similar = block_similarity(texts, left, right, rarity) >= SIMILARITY
-            i, j = np.nonzero(similar & (groups[left][:, None] != groups[right]))
-            a, b = left[i], right[j]
-            # One link joins two groups.
-            _, one = np.unique(np.sort(np.stack([groups[a], groups[b]], 1), axis=1), axis=0, return_index=True)
-            yield pa.RecordBatch.from_arrays([pa.array(ids[a[one]]), pa.array(ids[b[one]])], names=["a", "b"])
+                owner = np.repeat(np.arange(len(own) - 1), np.diff(own))
+                rank = np.lexsort((hashes, -order.of(hashes, np.ones(len(hashes), np.float32)), owner))
+                hashes, weights = hashes[rank], rarity.of(hashes, counts).astype(np.float64)[rank]
+                total, n_total = np.bincount(owner, weights, len(own) - 1)[owner], np.diff(own)[owner]
+                n_rest = own[1:][owner] - np.arange(len(hashes))
+                rest = np.r_[np.cumsum(weights[::-1])[::-1], 0.0]
+                rest = rest[:-1] - rest[own[1:][owner]]
+                kept = (rest >= NEARLY * SIMILARITY * total) | (n_rest >= NEARLY * SIMILARITY * n_total)
+                columns = (A.signed(hashes), ids[first + owner], groups[first + owner], rest, total, n_rest.astype(np.int32), n_total.astype(np.int32))
+                yield pa.RecordBatch.from_arrays([pa.array(c[kept]) for c in columns], names=["shingle", "doc_id", "group", "rest", "total", "n_rest", "n_total"])
 
     return run
 
 
-def links_between_groups(docs: DataFrame, texts: DataFrame, groups: DataFrame, rarity: Rarity) -> DataFrame:
-    """(a, b): links that the comparison with hubs has missed, at least one for any two groups that have some."""
-    rows = unsettled_blocks(texts, groups).join(docs.select("doc_id", "text"), "doc_id")
-    rows = rows.repartition("band", "low", "high").sortWithinPartitions("band", "low", "high")
-    return rows.mapInArrow(_block_verifier(rarity), "a long, b long")
+def overlooked_pairs(texts: DataFrame, rarity: Rarity) -> DataFrame:
+    """(hub, other, n) from (doc_id, group, text): all pairs of different groups that may be similar.
+
+    What two texts share cannot exceed what either has from their rarest common shingle on.
+    Pairs for which that is too little are never formed. The texts of a shingle's largest
+    group are only compared with those of its other groups. n is the hub's number of pairs.
+    """
+    schema = "shingle long, doc_id long, group long, rest double, total double, n_rest int, n_total int"
+    by_shingle = Window.partitionBy("shingle")
+    rare = texts.select("doc_id", "group", "text").mapInArrow(_rarest_shingles(rarity, count_rarity(texts)), schema)
+    several = F.min("group").over(by_shingle) != F.max("group").over(by_shingle)
+    rare = rare.withColumn("main", F.mode("group").over(by_shingle)).withColumn("several", several).where("several")
+    needed = NEARLY * SIMILARITY / (1 + SIMILARITY)
+    enough = F.expr(f"least(x.rest, y.rest) >= {needed} * (x.total + y.total) or least(x.n_rest, y.n_rest) >= {needed} * (x.n_total + y.n_total)")
+    pairs = rare.alias("x").join(rare.alias("y"), F.expr("x.shingle = y.shingle and x.group != x.main and x.group != y.group") & enough)
+    pairs = pairs.select(F.greatest("x.doc_id", "y.doc_id").alias("hub"), F.least("x.doc_id", "y.doc_id").alias("other")).distinct()
+    return pairs.withColumn("n", F.count("*").over(Window.partitionBy("hub")))
 
 
 def connected_groups(links: DataFrame) -> DataFrame:
@@ -313,25 +295,28 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     Texts are linked when their word shingles (five words, ASCII white space between them)
     have a Jaccard similarity of 0.8 or more, weighted by TF-IDF or plain; a group is what
-    links connect. n_links counts a text's verified links to different texts. Copies of a
-    text share its group and links.
+    links connect. n_links counts the different texts that a text was compared with and
+    found similar to: all in small buckets, representatives in large ones. Copies of a text
+    share its group and links.
 
     Texts without words are in no group but their own. Rows that repeat an id are one
-    document with the group of one of its texts; a NULL id is left out.
+    document with the group of one of its texts, the same in every run; a NULL id is left
+    out.
     """
     docs = docs.select("doc_id", "text").where("doc_id is not null")
     rarity = count_rarity(docs)
     signed = docs.select("doc_id", "text", F.md5(F.col("text").cast("binary")).alias("copy")).mapInArrow(_signer(rarity), "doc_id long, copy string, bands array<long>")
     signed = write_table(signed, run_folder(docs.sparkSession, "signatures"))
     texts = signed.where("bands is not null").groupBy("copy").agg(F.min(F.struct("doc_id", "bands")).alias("first")).select("copy", "first.*")
-    pairs = candidate_pairs(texts.select("doc_id", "bands"))
-    links = write_table(verified_links(docs, pairs, rarity), run_folder(docs.sparkSession, "links"))
+    entries = write_table(shared_buckets(texts), run_folder(docs.sparkSession, "buckets"))
+    links = write_table(verified_links(docs, candidate_pairs(entries), rarity), run_folder(docs.sparkSession, "links"))
     groups = connected_groups(links)
-    missed = write_table(links_between_groups(docs, texts.select("doc_id", "bands"), groups, rarity), run_folder(docs.sparkSession, "links"))
+    unsettled = write_table(docs.join(unsettled_texts(entries, groups), "doc_id"), run_folder(docs.sparkSession, "unsettled"))
+    missed = write_table(verified_links(unsettled, overlooked_pairs(unsettled, rarity), rarity), run_folder(docs.sparkSession, "links"))
     if not missed.isEmpty():
         links = links.unionByName(missed)
         groups = connected_groups(groups.select(F.col("doc_id").alias("a"), F.col("group").alias("b")).unionByName(missed))
     counts = links.select(F.explode(F.array("a", "b")).alias("doc_id")).groupBy("doc_id").agg(F.count("*").alias("n_links"))
     by_text = texts.select("copy", "doc_id").join(groups, "doc_id", "left").join(counts, "doc_id", "left").select("copy", F.coalesce("group", "doc_id").alias("group"), "n_links")
-    members = signed.select("doc_id", F.when(F.col("bands").isNotNull(), F.col("copy")).alias("copy")).dropDuplicates(["doc_id"])
+    members = signed.groupBy("doc_id").agg(F.min(F.when(F.col("bands").isNotNull(), F.col("copy"))).alias("copy"))
     return members.join(by_text, "copy", "left").select("doc_id", F.coalesce("group", "doc_id").alias("group"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))

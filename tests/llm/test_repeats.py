@@ -83,35 +83,54 @@ def test_texts_that_repeat_their_body_are_near_duplicates(spark):
     assert {r["doc_id"]: r["group"] for r in N.near_duplicate_groups(docs).collect()} == {i: i - i % 2 for i in range(40)}
 
 
-def test_groups_of_a_shared_bucket_are_compared(spark, monkeypatch):
-    """All texts share one bucket and no link is known yet: what is found joins the groups that brute force finds."""
-    monkeypatch.setattr(N, "BLOCK_TEXTS", 7)
+def edited_texts(n: int) -> dict[int, str]:
+    """Made-up families of ten texts, each with some words of the family's text replaced, some with a repeated end."""
     texts = {}
-    for i in range(30):
-        words = prose(i // 3, 90).split()
-        for k in range(i % 3):
-            words[(11 * i + 17 * k) % 90] = f"edit{i}x{k}"
-        texts[i] = " ".join(words) + " again again" * (i % 2)
+    for i in range(n):
+        words = prose(i // 10, 160).split()
+        for k in range(i % 5):
+            words[(11 * i + 17 * k) % 160] = f"edit{i % 7}x{k}"
+        texts[i] = " ".join(words + words[-(i % 4) * 8 :] * (i % 4 > 1))
+    return texts
+
+
+def similar_pairs(texts: dict[int, str], rarity: N.Rarity) -> set[tuple[int, int]]:
+    """Brute force: all pairs of different texts with a weighted or plain similarity of 0.8 or more."""
+    found, known = set(), {}
+    for i, text in texts.items():
+        data = np.frombuffer(text.encode(), np.uint8)
+        hashes, counts, _ = N.shingles(data, np.array([0, len(data)]))
+        known[i] = dict(zip(hashes.tolist(), rarity.of(hashes, counts).tolist(), strict=True))
+    for a, x in known.items():
+        for b, y in known.items():
+            if a < b and texts[a] != texts[b]:
+                every = x.keys() | y.keys()
+                weighted = sum(min(x.get(h, 0), y.get(h, 0)) for h in every) / sum(max(x.get(h, 0), y.get(h, 0)) for h in every)
+                if max(weighted, len(x.keys() & y.keys()) / len(every)) >= 0.8:
+                    found.add((a, b))
+    return found
+
+
+def test_pairs_of_different_groups_include_all_similar_ones(spark):
+    texts = edited_texts(120)
+    docs = spark.createDataFrame([(i, i, t) for i, t in texts.items()], "doc_id long, group long, text string")
+    rarity = N.count_rarity(docs)
+    pairs = N.overlooked_pairs(docs, rarity)
+    expected = similar_pairs(texts, rarity)
+    assert len(expected) > 100
+    assert expected <= {(r["other"], r["hub"]) for r in pairs.collect()}
+    assert expected == {(min(r), max(r)) for r in N.verified_links(docs, pairs, rarity).collect() if texts[r[0]] != texts[r[1]]}
+
+
+def test_groups_equal_brute_force(spark):
+    texts = edited_texts(300)
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
-    found = N.links_between_groups(docs, docs.selectExpr("doc_id", "array(1L) bands"), spark.createDataFrame([], "doc_id long, group long"), N.count_rarity(docs))
-    sets = {i: {tuple(w[k : k + 5]) for k in range(len(w) - 4)} for i, w in ((i, t.split()) for i, t in texts.items())}
-    expected = {(a, b) for a in sets for b in sets if a < b and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
-    links = {(min(r), max(r)) for r in found.collect()}
-    assert len(expected) > 5 and expected <= links
-    assert all(a // 3 == b // 3 for a, b in links)
-
-
-def test_block_similarity_equals_brute_force(monkeypatch):
-    monkeypatch.setattr(N, "BLOCK_COLUMNS", 7)
-    rng, rarity = np.random.default_rng(4), N.Rarity(np.linspace(1, 2, 1 << N.FREQUENCY_BITS).astype(np.float32))
-    pool = rng.integers(0, 1 << 63, 50, dtype=np.uint64) * np.uint64(2)
-    texts = [(np.sort(rng.choice(pool, n, replace=False)), rng.integers(1, 4, n)) for n in (0, 1, 30, 45, 50, 50)]
-    found = N.block_similarity(texts, np.arange(1, 6), np.arange(6), rarity)
-    for i, a in enumerate(texts[1:]):
-        for j, b in enumerate(texts):
-            x, y = (dict(zip(h.tolist(), rarity.of(h, c).tolist(), strict=True)) for h, c in (a, b))
-            weighted = sum(min(x.get(h, 0), y.get(h, 0)) for h in pool.tolist()) / sum(max(x.get(h, 0), y.get(h, 0)) for h in pool.tolist())
-            assert np.isclose(found[i, j], max(weighted, len(x.keys() & y.keys()) / len(x.keys() | y.keys())), atol=1e-5)
+    group = {i: min(j for j in texts if texts[j] == t) for i, t in texts.items()}
+    for a, b in sorted(similar_pairs(texts, N.count_rarity(docs))):
+        x, y = sorted((group[a], group[b]))
+        group = {i: x if g == y else g for i, g in group.items()}
+    assert len(set(group.values())) > 30
+    assert {r["doc_id"]: r["group"] for r in N.near_duplicate_groups(docs).collect()} == group
 
 
 def test_samples_agree_as_often_as_texts_are_similar():
