@@ -109,7 +109,8 @@ def _runs(windows: Windows) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
             first = np.ones(len(doc), bool)
             first[1:] = (key[1:] != key[:-1]) | (content[1:] != content[:-1])
             source = np.maximum.accumulate(np.where(first, np.arange(len(doc)), 0))
-            repeated = ~first & ((doc > doc[source]) | windows.within)
+            # The same start in the same document is a repeated row, not an earlier passage.
+            repeated = ~first & ((doc > doc[source]) | (windows.within & (start > start[source])))
             # Already decided: any partition will do, so the key's own stays small.
             key = np.where(repeated, A.mix(doc.astype(np.uint64) * np.uint64(31) + start.astype(np.uint64)), key)
             place = start << 32 | n << 2 | (loops & windows.within) << 1 | repeated
@@ -146,6 +147,20 @@ def _pieces(windows: Windows) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
     return run
 
 
+def _without_repeated_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pieces in order, without those equal to the one before: a row given twice is one document."""
+    last = None
+    for batch in batches:
+        doc, start = (batch.column(c).to_numpy() for c in ("doc_id", "start"))
+        new = np.ones(len(doc), bool)
+        for i in np.flatnonzero(np.r_[True, (doc[1:] == doc[:-1]) & (start[1:] == start[:-1])][: len(doc)]):
+            before = last if i == 0 else batch.slice(i - 1, 1).to_pylist()[0]
+            new[i] = before != batch.slice(i, 1).to_pylist()[0]
+        if len(doc):
+            last = batch.slice(len(doc) - 1, 1).to_pylist()[0]
+        yield batch if new.all() else batch.filter(pa.array(new))
+
+
 def repeated_spans(docs: DataFrame, windows: Windows, matcher: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> DataFrame:
     """``docs`` and their column ``spans``: what earlier windows cover of each document.
 
@@ -156,7 +171,7 @@ def repeated_spans(docs: DataFrame, windows: Windows, matcher: Callable[[Iterato
     """
     by_content = Window.partitionBy("key", "content").orderBy("doc_id", "place")
     if windows.within:
-        earlier = F.row_number().over(by_content) > 1
+        earlier = F.rank().over(by_content) > 1
     else:
         earlier = F.col("doc_id") > F.first("doc_id").over(by_content)
     by_key = Window.partitionBy("key")
@@ -173,8 +188,8 @@ def repeated_spans(docs: DataFrame, windows: Windows, matcher: Callable[[Iterato
         docs.join(runs, "doc_id", "left")
         .mapInArrow(_pieces(windows), PIECES)
         .repartition("key")
-        .sortWithinPartitions("doc_id", "start")
-        .mapInArrow(matcher, SPANS)
+        .sortWithinPartitions("doc_id", "start", "key", "piece")
+        .mapInArrow(lambda batches: matcher(_without_repeated_rows(batches)), SPANS)
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     )

@@ -46,19 +46,22 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, rep
     return table.select("source", "source_size", target.alias("target"))
 
 
-def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, repeats: int = 2, seed: int = 17) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, repeats: int = 2, seed: int = 17, carry: Sequence[str] = ()) -> DataFrame:
     """(doc_id, size, source_size, target, copies): how often the mix takes each document.
 
     ``docs`` has doc_id, source and text; size is the text's number of words. See
     ``source_targets`` for the targets. Whole documents are taken, at most ``repeats``
     times each; a source starts over only when all its documents are in. The order
-    depends on doc_id and ``seed`` alone, so reruns agree.
+    depends on doc_id and ``seed`` alone (without an id: on the text), so reruns agree.
+    The columns named in ``carry`` are returned in one more column, the struct ``carried``.
 
     A NULL source is a source of its own. NULL or empty texts have size 0. Rows that
     repeat an id are separate documents. Without documents the result is empty.
     """
-    order = F.xxhash64("doc_id", F.lit(seed))
-    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), order.alias("place"), F.shiftrightunsigned(order, 64 - SHUFFLE_BITS).alias("slice"))
+    order = F.xxhash64(F.coalesce("doc_id", F.xxhash64("text")), F.lit(seed))
+    carried = [F.struct(*carry).alias("carried")] if carry else []
+    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), order.alias("place"), F.shiftrightunsigned(order, 64 - SHUFFLE_BITS).alias("slice"), *carried)
+    carried = ["carried"] if carry else []
     # A source's running total has two levels, so that a hot source spreads over its slices.
     slices = sized.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
     targets = source_targets(slices.groupBy("source").agg(F.sum("slice_size").alias("source_size")), weights, share, repeats)
@@ -70,7 +73,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
         sized.withColumn("sent", F.sum("size").over(within))
         .alias("d")
         .join(offsets.alias("o"), F.col("d.source").eqNullSafe(F.col("o.source")) & (F.col("d.slice") == F.col("o.slice")))
-        .select("doc_id", "size", "source_size", "target", (F.col("sent") + F.col("before")).alias("sent"))
+        .select("doc_id", "size", "source_size", "target", (F.col("sent") + F.col("before")).alias("sent"), *carried)
     )
     finish = F.array(*[(F.col("sent") + F.col("source_size") * n) / F.col("target") for n in range(repeats)])
     copies = queued.where("size > 0").select("size", F.explode(finish).alias("finish"))
@@ -93,7 +96,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     )
     taken = F.size(F.filter(finish, lambda f: f <= F.col("end")))
     # ``end`` is one row with one number.
-    return queued.crossJoin(F.broadcast(end)).select("doc_id", "size", "source_size", "target", F.when(F.col("size") > 0, taken).otherwise(0).alias("copies"))
+    return queued.crossJoin(F.broadcast(end)).select("doc_id", "size", "source_size", "target", F.when(F.col("size") > 0, taken).otherwise(0).alias("copies"), *carried)
 
 
 def source_mix_report(docs: DataFrame) -> DataFrame:

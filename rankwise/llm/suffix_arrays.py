@@ -103,8 +103,8 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100) -> DataFrame:
     A cut may fall inside a character, so ``kept`` is binary.
 
     NULL or short texts are kept whole, as are documents without an id, which are no
-    source for others either. Rows that repeat an id with the same text get the same
-    result. Other columns are ignored.
+    source for others either. Rows that repeat an id with the same text are one document
+    and get the same result. Other columns are ignored.
     """
     windows = Windows("bytes", length, min(GRAM_BYTES, length), within=True)
     found = repeated_spans(docs.select("doc_id", "text"), windows, _suffix_matcher(length))

@@ -26,6 +26,12 @@ def test_bytes_equal_brute_force(documents, texts):
         assert found[doc] == (len(data), int(gone.sum()), spans, hashlib.sha256(kept).hexdigest()), doc
 
 
+def test_a_row_given_twice_keeps_its_text(documents):
+    once = {tuple(r) for r in repeated_byte_report(documents).collect()}
+    twice = repeated_byte_report(documents.unionByName(documents)).collect()
+    assert len(twice) == 2 * len(once) and {tuple(r) for r in twice} == once
+
+
 def test_passages_equal_brute_force(documents, texts):
     found = {r["doc_id"]: tuple(r)[1:] for r in repeated_passage_report(documents).collect()}
     seen: set[tuple] = set()
