@@ -27,8 +27,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that earlier documents have; documents of which nothing is left go."""
-    cut = suffix_automata.remove_repeated_passages(docs, carry=[c for c in docs.columns if c not in ("doc_id", "text")])
-    return cut.where("n_removed < n_words or n_words = 0").withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    others = F.struct(*[c for c in docs.columns if c not in ("doc_id", "text")])
+    cut = suffix_automata.remove_repeated_passages(docs.select("doc_id", "text", others.alias("others")), carry=["others"])
+    own = {"doc_id": F.col("doc_id"), "text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return cut.where("n_removed < n_words or n_words = 0").select(*[own.get(c, F.col("others")[c]).alias(c) for c in docs.columns])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,9 +40,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents of the final mix, with how many copies of each it holds; rows without an id are left out."""
-    copies = source_mix.mix_sources(docs).groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
-    return docs.join(copies, "doc_id")
+    """The documents of the final mix and ``copies``, how often it holds each; that replaces a column of the same name."""
+    columns = [c for c in docs.columns if c != "copies"]
+    return source_mix.mix_sources(docs, carry=columns).where("copies > 0").select("carried.*", "copies")
 
 
 STAGES = [
