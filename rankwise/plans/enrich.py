@@ -8,7 +8,7 @@ large share of all results).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankwise.functions.parsing import (
@@ -203,8 +203,11 @@ def attach_listing_match(located: DataFrame, matches: DataFrame) -> DataFrame:
     )
 
 
-def domain_baselines(flagged: DataFrame) -> DataFrame:
-    """Average rank, rating and review count of rated non-map results per (industry, domain)."""
+def baseline_sums(flagged: DataFrame) -> DataFrame:
+    """What the baselines of rated non-map results add up from, per (industry, domain).
+
+    Sums of separate sets of results add up to those of all of them (``domain_baselines``).
+    """
     rated = flagged.where(
         (F.col("is_google") == 0)
         & F.col("rating").isNotNull()
@@ -212,11 +215,29 @@ def domain_baselines(flagged: DataFrame) -> DataFrame:
         & F.col("review_link_text").isNotNull()
         & (F.col("review_link_text") != "")
     )
+    values = {
+        "rank": F.col("rank").cast("double"),
+        "rating": plain_number(F.col("rating")),
+        "reviews": plain_number(F.col("review_link_text")),
+    }
     return rated.groupBy("industry", "domain").agg(
         F.count(F.lit(1)).alias("ct"),
-        F.avg("rank").alias("avg_rank"),
-        F.avg(plain_number(F.col("rating"))).alias("avg_rating"),
-        F.avg(plain_number(F.col("review_link_text"))).cast("bigint").alias("avg_reviews"),
+        *[F.sum(v).alias(f"sum_{name}") for name, v in values.items()],
+        *[F.count(v).alias(f"n_{name}") for name, v in values.items()],
+    )
+
+
+def domain_baselines(sums: DataFrame) -> DataFrame:
+    """Average rank, rating and review count per (industry, domain), from one or more sets of sums."""
+
+    def mean(name: str) -> Column:
+        return F.try_divide(F.sum(f"sum_{name}"), F.sum(f"n_{name}"))
+
+    return sums.groupBy("industry", "domain").agg(
+        F.sum("ct").alias("ct"),
+        mean("rank").alias("avg_rank"),
+        mean("rating").alias("avg_rating"),
+        mean("reviews").cast("bigint").alias("avg_reviews"),
         F.lit(0).alias("perc_google"),
     )
 

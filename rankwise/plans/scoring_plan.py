@@ -40,12 +40,20 @@ class ScoringPlan:
         places_source: str = E.PLACES_SOURCE,
         places_domain: str = E.PLACES_DOMAIN,
         persist: bool = True,
+        stages: str | None = None,
+        baseline_sums: DataFrame | None = None,
     ):
+        """``stages``: folder whose stage tables each run replaces, instead of a new folder per run.
+
+        ``baseline_sums``: stored sums of all results, from which baselines are taken.
+        """
         self.tables = tables
         self._as_of = as_of
         self.places_source = places_source
         self.places_domain = places_domain
         self.persist = persist
+        self.stages = stages
+        self.baseline_sums = baseline_sums
 
     @classmethod
     def from_path(
@@ -60,15 +68,17 @@ class ScoringPlan:
     def t(self, name: str) -> DataFrame:
         return self.tables[name]
 
-    def _keep(self, df: DataFrame) -> DataFrame:
+    def _keep(self, name: str, df: DataFrame) -> DataFrame:
         """Store a stage that several later stages read, so it is computed once.
 
-        It becomes a Parquet table in a fresh folder of the shared workspace: later plans
-        start from its files, a lost executor never forces a recompute from the raw tables,
+        It becomes a Parquet table, by default in a fresh folder of the shared workspace: later
+        plans start from its files, a lost executor never forces a recompute from the raw tables,
         and no later run sees it. A job that stores its stages itself passes
         ``persist=False``.
         """
-        return write_table(df, run_folder(df.sparkSession, "stages")) if self.persist else df
+        if not self.persist:
+            return df
+        return write_table(df, f"{self.stages}/{name}" if self.stages else run_folder(df.sparkSession, "stages"))
 
     @cached_property
     def as_of(self) -> dt.date:
@@ -88,7 +98,7 @@ class ScoringPlan:
     def located(self) -> DataFrame:
         """Distinct results with location, URL forms, flags and parsed rating numbers."""
         loc = E.locate_results(self.results, self.profile, self.t("tenants"))
-        return self._keep(E.review_numbers(E.homepage_flags(E.url_columns(loc))))
+        return self._keep("located", E.review_numbers(E.homepage_flags(E.url_columns(loc))))
 
     @cached_property
     def matched(self) -> DataFrame:
@@ -96,7 +106,7 @@ class ScoringPlan:
 
     @cached_property
     def baselines(self) -> DataFrame:
-        return E.domain_baselines(self.located)
+        return E.domain_baselines(E.baseline_sums(self.located) if self.baseline_sums is None else self.baseline_sums)
 
     @cached_property
     def rated(self) -> DataFrame:
@@ -110,6 +120,7 @@ class ScoringPlan:
     @cached_property
     def listing_profile(self) -> DataFrame:
         return self._keep(
+            "listing_profile",
             E.listing_profile(
                 self.t("source_listings"),
                 self.t("business_locations"),
@@ -142,7 +153,7 @@ class ScoringPlan:
         """The full enriched result row (a superset of the published enriched columns)."""
         e = E.attach_source_weights(self.rated, self.source_domains, self.places_domain, self.places_source)
         e = E.attach_listing_stats(e, self.listing_stats)
-        return self._keep(E.listing_match_score(e))
+        return self._keep("enriched", E.listing_match_score(e))
 
     # --- slots and scores ---------------------------------------------------------------
 
@@ -174,7 +185,7 @@ class ScoringPlan:
 
     @cached_property
     def scored_slots(self) -> DataFrame:
-        return self._keep(S.score_slots(self.slots, self.t("position_weights"), self.t("bad_domains")))
+        return self._keep("scored_slots", S.score_slots(self.slots, self.t("position_weights"), self.t("bad_domains")))
 
     @cached_property
     def domain_scores(self) -> DataFrame:
@@ -182,7 +193,7 @@ class ScoringPlan:
 
     @cached_property
     def search_scores(self) -> DataFrame:
-        return self._keep(S.search_scores(self.domain_scores))
+        return self._keep("search_scores", S.search_scores(self.domain_scores))
 
     @cached_property
     def visibility(self) -> DataFrame:
@@ -190,7 +201,7 @@ class ScoringPlan:
 
     @cached_property
     def best(self) -> DataFrame:
-        return self._keep(S.best_search_scores(self.visibility))
+        return self._keep("best", S.best_search_scores(self.visibility))
 
     # --- reports ------------------------------------------------------------------------
 

@@ -15,8 +15,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rankwise.plans.reports import SEARCH
 from rankwise.plans.scoring_plan import ScoringPlan
-from rankwise.plans.scores import VISIBILITY_COLUMNS
+from rankwise.plans.stored_scores import StoredScores
 from rankwise.sources.schemas import SCORING_TABLES
 from rankwise.sources.sinks import workspace
 from rankwise.sources.tables import TableSet
@@ -41,7 +42,7 @@ def streaming_homepage_rank(spark: SparkSession, tables_dir: str, out_dir: str |
     out = out_dir or _folder(tables, "streaming_homepage_rank", ["serp_results", "business_locations", "tenants"])
     q = RS.start_homepage_rank(spark, tables, RS.table_source(tables_dir), f"{out}/ranks", f"{out}/checkpoint")
     q.awaitTermination()
-    return RS.latest_batch(spark, f"{out}/ranks").drop("batch_id")
+    return RS.current_rows(spark, f"{out}/ranks", SEARCH)
 
 
 def streaming_search_scores(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None, out_dir: str | None = None) -> DataFrame:
@@ -51,7 +52,7 @@ def streaming_search_scores(spark: SparkSession, tables_dir: str, as_of: dt.date
     run_date = as_of or ScoringPlan(tables).as_of
     q = RS.start_search_scores(spark, tables, RS.table_source(tables_dir), out, f"{out}/checkpoint", run_date)
     q.awaitTermination()
-    return RS.latest_batch(spark, f"{out}/scores").select(*VISIBILITY_COLUMNS)
+    return StoredScores(tables, out, run_date).scores()
 
 
 def negative_content_alerts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -60,4 +61,4 @@ def negative_content_alerts(spark: SparkSession, tables_dir: str, out_dir: str |
     out = out_dir or _folder(tables, "negative_content_alerts", ["serp_results", "business_locations", "tenants", "bad_domains"])
     q = RS.start_complaint_alerts(spark, tables, RS.table_source(tables_dir), f"{out}/alerts", f"{out}/checkpoint")
     q.awaitTermination()
-    return RS.latest_batch(spark, f"{out}/alerts").drop("batch_id")
+    return RS.current_rows(spark, f"{out}/alerts", ["location_id", "domain"])

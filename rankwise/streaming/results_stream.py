@@ -9,6 +9,7 @@ overwrites its own output instead of adding to it (exactly-once output).
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rankwise.plans import enrich as E
 from rankwise.plans import monitoring as M
 from rankwise.plans import reports as R
-from rankwise.plans.scoring_plan import ScoringPlan
+from rankwise.plans.stored_scores import StoredScores
 from rankwise.sources.schemas import SERP_RESULTS
 from rankwise.sources.tables import TableSet
 
@@ -81,7 +82,7 @@ def start_homepage_rank(
     """Homepage rank per search, maintained as result rows arrive.
 
     Rows are deduplicated by id in state, joined to the static location profile, flagged,
-    and aggregated per search; each micro-batch writes the complete current result.
+    and aggregated per search; each micro-batch writes the searches that it changes.
     """
     _use_rocksdb_state(spark)
     profile = E.location_profile(tables["business_locations"], tables["tenants"])
@@ -89,7 +90,7 @@ def start_homepage_rank(
     located = E.homepage_flags(E.url_columns(E.locate_results(stream, profile, tables["tenants"])))
     ranks = R.homepage_rank(located)
     writer = (
-        ranks.writeStream.outputMode("complete")
+        ranks.writeStream.outputMode("update")
         .foreachBatch(_batch_writer(out_dir))
         .option("checkpointLocation", checkpoint)
     )
@@ -103,7 +104,8 @@ def start_complaint_alerts(
 ) -> StreamingQuery:
     """When and how high complaint sites appear per location, maintained as result rows arrive.
 
-    Only results on complaint sites enter the state, so it stays small beside the stream.
+    Only results on complaint sites enter the state, so it stays small beside the stream. Each
+    micro-batch writes the sites that it changes.
     """
     _use_rocksdb_state(spark)
     profile = E.location_profile(tables["business_locations"], tables["tenants"])
@@ -111,7 +113,7 @@ def start_complaint_alerts(
     complaints = M.complaint_results(stream, tables["bad_domains"]).dropDuplicates(["id"])
     alerts = M.complaint_sites(E.locate_results(complaints, profile, tables["tenants"]))
     writer = (
-        alerts.writeStream.outputMode("complete")
+        alerts.writeStream.outputMode("update")
         .foreachBatch(_batch_writer(out_dir))
         .option("checkpointLocation", checkpoint)
     )
@@ -119,11 +121,12 @@ def start_complaint_alerts(
     return writer.start()
 
 
-def latest_batch(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The output of the newest micro-batch of a complete-mode job; no rows if none had any."""
-    batches = spark.read.parquet(out_dir)
-    newest = batches.agg(F.max("batch_id")).first()[0]
-    return batches.drop("batch_id") if newest is None else spark.read.parquet(f"{out_dir}/batch_id={newest}")
+def current_rows(spark: SparkSession, out_dir: str, keys: Sequence[str]) -> DataFrame:
+    """The newest row of each key of a job whose micro-batches write the rows that they change."""
+    changes = spark.read.parquet(out_dir)
+    values = [c for c in changes.columns if c not in (*keys, "batch_id")]
+    newest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_newest"))
+    return newest.select(*keys, "_newest.*")
 
 
 def start_search_scores(
@@ -132,22 +135,12 @@ def start_search_scores(
 ) -> StreamingQuery:
     """Visibility scores kept current as result rows arrive.
 
-    Each micro-batch appends its new (deduplicated) results to ``{out}/results`` and then
-    rescores every search over all results received so far, writing ``{out}/scores``.
-    Domain baselines depend on all results of an industry, so scores are recomputed whole.
+    Each micro-batch adds its new (deduplicated) results to the stored ones and scores the
+    searches of the industries that they touch; see ``StoredScores``.
     """
     _use_rocksdb_state(spark)
     stream = read_results_stream(spark, source, max_files_per_trigger).dropDuplicates(["id"])
-    results_dir, scores_dir = f"{out_dir}/results", f"{out_dir}/scores"
-
-    def rescore(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{results_dir}/batch_id={batch_id}")
-        received = spark.read.parquet(results_dir).where(F.col("batch_id") <= batch_id)
-        current = TableSet(spark, tables.base_dir, tables.validate)
-        current.override("serp_results", received.select(*[f.name for f in SERP_RESULTS.fields]))
-        scores = ScoringPlan(current, as_of=as_of).visibility
-        scores.write.mode("overwrite").parquet(f"{scores_dir}/batch_id={batch_id}")
-
-    writer = stream.writeStream.foreachBatch(rescore).option("checkpointLocation", checkpoint)
+    stored = StoredScores(tables, out_dir, as_of)
+    writer = stream.writeStream.foreachBatch(stored.add).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
