@@ -9,7 +9,8 @@ documents:
 2. A run whose whole content occurred earlier is repeated as a whole. A run that
    shares its key with different content may be repeated in part: only these runs
    are sent on, with their text.
-3. An exact matcher, one per partition of the keys, decides each of their windows.
+3. An exact matcher decides each of their windows. It gets one key after the other, so it
+   holds no more than the passages of one key.
 
 The first steps pre-aggregate inside every Arrow batch, so a passage that a third of
 all documents share reaches its key's partition once per batch, not once per document.
@@ -165,8 +166,8 @@ def repeated_spans(docs: DataFrame, windows: Windows, matcher: Callable[[Iterato
     """``docs`` and their column ``spans``: what earlier windows cover of each document.
 
     ``docs`` has doc_id and text, and may have others to carry along. Spans are (start, end) in symbols, unordered, and may
-    overlap; NULL where there are none. ``matcher`` gets the partly repeated runs of its
-    keys in order of (doc_id, start) and yields the covered spans. Documents without an
+    overlap; NULL where there are none. ``matcher`` gets the partly repeated runs of one
+    key after the other, each in order of (doc_id, start), and yields the covered spans. Documents without an
     id match nothing; a NULL text is empty.
     """
     by_content = Window.partitionBy("key", "content").orderBy("doc_id", "place")
@@ -188,7 +189,7 @@ def repeated_spans(docs: DataFrame, windows: Windows, matcher: Callable[[Iterato
         docs.join(runs, "doc_id", "left")
         .mapInArrow(_pieces(windows), PIECES)
         .repartition("key")
-        .sortWithinPartitions("doc_id", "start", "key", "piece")
+        .sortWithinPartitions("key", "doc_id", "start", "piece")
         .mapInArrow(lambda batches: matcher(_without_repeated_rows(batches)), SPANS)
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("start", "end")).alias("spans"))

@@ -5,8 +5,9 @@ array, which is scanned in order against every existing level for matches of the
 length; then it becomes a level, and levels of equal size merge, so their sizes grow
 geometrically and a suffix is merged only a logarithmic number of times.
 
-Spark spreads the suffixes: every partition keeps the family of its own share of them,
-and passages reach it in document order, so whatever a level holds started earlier.
+Spark spreads the suffixes by a key that equal ones share. Passages reach a task key by
+key and in document order, so whatever a level holds started earlier; a family ends with
+its key.
 """
 
 from __future__ import annotations
@@ -53,15 +54,18 @@ class SuffixFamily:
 
 def _suffix_matcher(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        family = SuffixFamily(length)
+        family, current = SuffixFamily(length), None
         for batch in batches:
-            doc, start, n = (batch.column(c).to_numpy() for c in ("doc_id", "start", "n"))
+            key, doc, start, n = (batch.column(c).to_numpy() for c in ("key", "doc_id", "start", "n"))
             pieces = batch.column("piece")
             known = pieces.is_null().to_numpy(zero_copy_only=False)
             spans = [(doc[known], start[known], start[known] + n[known])]
             rows = np.flatnonzero(~known)
             part = np.cumsum(n[rows]) // BATCH_SUFFIXES
             for own in np.split(rows, np.flatnonzero(np.diff(part)) + 1) if len(rows) else []:
+                if key[own[0]] != current:
+                    family = SuffixFamily(length)
+                current = key[own[-1]]
                 data = np.frombuffer(b"".join(pieces.take(pa.array(own)).to_pylist()), np.uint8)
                 count = n[own].astype(np.int64)
                 inner = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)

@@ -6,8 +6,9 @@ longest passage ending there that the references contain. Wherever that length r
 the threshold, the words of the match are covered.
 
 Passages that can match at all share a key, so each automaton holds the references of
-one key, in the task that owns it, and documents reach it in order of id. Sending every
-automaton to every task instead would compare all documents with all others.
+one key, in the task that owns it, and documents reach it in order of id. A task has one
+automaton at a time. Sending every automaton to every task instead would compare all
+documents with all others.
 """
 
 from __future__ import annotations
@@ -81,8 +82,7 @@ class SuffixAutomaton:
 
 def _automaton_matcher(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shards: dict[int, SuffixAutomaton] = {}
-        waiting: list[tuple[int, list[bytes]]] = []
+        automaton, waiting = SuffixAutomaton(), []
         current = None
         for batch in batches:
             out = []
@@ -90,15 +90,18 @@ def _automaton_matcher(length: int):
                 if piece is None:
                     out.append((doc, start, start + n))
                     continue
-                if doc != current:  # a document is no source for itself
-                    for k, words in waiting:
-                        shards.setdefault(k, SuffixAutomaton()).add(words)
-                    waiting, current = [], doc
+                if current is None or key != current[0]:  # nothing else matches the passages of the last key
+                    automaton, waiting = SuffixAutomaton(), []
+                elif doc != current[1]:  # a document is no source for itself
+                    for words in waiting:
+                        automaton.add(words)
+                    waiting = []
+                current = key, doc
                 words = piece.split(b" ")
-                ends = shards[key].matches(words, length) if key in shards else []
+                ends = automaton.matches(words, length)
                 out += [(doc, start + end - length, start + end) for end in ends]
                 if len(ends) < n:
-                    waiting.append((key, words))
+                    waiting.append(words)
             yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*out, strict=True) if out else [()] * 3, (pa.int64(), pa.int32(), pa.int32()), strict=True)], names=["doc_id", "start", "end"])
 
     return run

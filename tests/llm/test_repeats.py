@@ -5,8 +5,11 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from llm_texts import prose
 from rankwise.llm import near_duplicates as N
+from rankwise.llm import suffix_arrays, suffix_automata
 from rankwise.llm.suffix_arrays import SuffixFamily, repeated_byte_report
 from rankwise.llm.suffix_automata import SuffixAutomaton, remove_repeated_passages, repeated_passage_report
 
@@ -78,6 +81,27 @@ def test_automaton_gives_matching_statistics():
     assert automaton.matches(text, 6) == [i for i in range(6, 301) if tuple(text[i - 6 : i]) in passages]
 
 
+@pytest.mark.parametrize(("module", "index", "matcher"), [(suffix_arrays, "SuffixFamily", "_suffix_matcher"), (suffix_automata, "SuffixAutomaton", "_automaton_matcher")])
+def test_matchers_forget_finished_keys(monkeypatch, module, index, matcher):
+    """Each key has a passage in three documents; the index never holds more than those of a few keys."""
+    sizes = []
+
+    class Watched(getattr(module, index)):
+        def add(self, passages):
+            found = super().add(passages)
+            sizes.append(sum(map(len, self.levels)) if hasattr(self, "levels") else len(self.length))
+            return found
+
+    monkeypatch.setattr(module, index, Watched)
+    rows = [(key, doc, 0, 1, f"{key:04d} a b".encode()) for key in range(500) for doc in range(3)]
+    schema = pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int32()), ("n", pa.int32()), ("piece", pa.binary())])
+    batches = [pa.RecordBatch.from_pylist([dict(zip(schema.names, r, strict=True)) for r in rows[i : i + 10]], schema) for i in range(0, len(rows), 10)]
+    length = 8 if module is suffix_arrays else 3
+    found = [r for b in getattr(module, matcher)(length)(iter(batches)) for r in b.to_pylist()]
+    assert [r["doc_id"] for r in found] == [1, 2] * 500
+    assert max(sizes) < 20
+
+
 def test_near_duplicates_are_grouped(documents):
     groups = {r["doc_id"]: r["group"] for r in N.near_duplicate_groups(documents).collect()}
     assert groups == {i: 1 if i <= 3 else i for i in range(1, 13)}
