@@ -131,13 +131,13 @@ def _pieces(windows: Windows) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
             for doc, text, runs in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "runs")), strict=True):
                 data = (text or "").encode()
                 words = data.split() if windows.unit == "words" else None
-                runs = [(*_unpacked(r["place"]), r["key"], r["repeated"]) for r in runs]
-                known = [(start, start + n + more) for start, n, _, repeated in runs if repeated]
+                runs = [(*_unpacked(r["place"]), r["key"]) for r in runs]
+                known = [(start, start + n + more) for start, n, key in runs if key is None]
                 if known:
                     for a, b in zip(*A.merged_spans(*np.array(known).T), strict=True):
                         out.append((int(A.signed(A.mix(np.array([doc * 31 + a]).astype(np.uint64)))[0]), doc, int(a), int(b - a), None))
-                for start, n, key, repeated in runs:
-                    if not repeated:
+                for start, n, key in runs:
+                    if key is not None:
                         end = start + n + more
                         out.append((key, doc, start, n, data[start:end] if words is None else b" ".join(words[start:end])))
             yield pa.RecordBatch.from_arrays(
@@ -182,7 +182,7 @@ def repeated_spans(docs: DataFrame, windows: Windows, matcher: Callable[[Iterato
         .withColumn("shared", F.min("content").over(by_key) != F.max("content").over(by_key))
         .where(F.col("repeated") | F.col("shared") | (F.col("place").bitwiseAND(2) == 2))
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("place", "key", "repeated")).alias("runs"))
+        .agg(F.collect_list(F.struct("place", F.when(~F.col("repeated"), F.col("key")).alias("key"))).alias("runs"))
     )
     # Both joins are left joins, so that Spark shuffles the texts once and reuses the exchange.
     spans = (

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from llm_texts import prose
 from rankwise.llm import near_duplicates as N
-from rankwise.llm import suffix_arrays, suffix_automata
+from rankwise.llm import passages, suffix_arrays, suffix_automata
 from rankwise.llm.suffix_arrays import SuffixFamily, repeated_byte_report
 from rankwise.llm.suffix_automata import SuffixAutomaton, remove_repeated_passages, repeated_passage_report
 
@@ -102,6 +102,28 @@ def test_matchers_forget_finished_keys(monkeypatch, module, index, matcher):
     assert max(sizes) < 20
 
 
+@pytest.mark.parametrize("unit", ["bytes"])
+def test_repeated_runs_travel_without_a_key(spark, monkeypatch, unit):
+    """Only runs whose text is still to be compared need their key; the spans tell how many have one."""
+
+    def pieces(_):
+        def run(batches):
+            for batch in batches:
+                rows = [(0, doc, sum(r["key"] is not None for r in runs or []), len(runs or []), b"") for doc, runs in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "runs")), strict=True)]
+                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()), strict=True)], names=["key", "doc_id", "start", "n", "piece"])
+
+        return run
+
+    def counts(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column(c) for c in ("doc_id", "start", "n")], names=["doc_id", "start", "end"])
+
+    monkeypatch.setattr(passages, "_pieces", pieces)
+    docs = spark.createDataFrame([(1, prose(1, 300)), (2, prose(1, 300))], "doc_id long, text string")
+    found = {r["doc_id"]: r["spans"][0] for r in passages.repeated_spans(docs, passages.Windows(unit, 13, 5, False), counts).collect()}
+    assert found[2]["start"] == 0 < found[2]["end"]
+
+
 def test_near_duplicates_are_grouped(documents):
     groups = {r["doc_id"]: r["group"] for r in N.near_duplicate_groups(documents).collect()}
     assert groups == {i: 1 if i <= 3 else i for i in range(1, 13)}
