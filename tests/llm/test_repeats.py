@@ -102,7 +102,7 @@ def test_matchers_forget_finished_keys(monkeypatch, module, index, matcher):
     assert max(sizes) < 20
 
 
-@pytest.mark.parametrize("unit", ["bytes"])
+@pytest.mark.parametrize("unit", ["bytes", "words"])
 def test_repeated_runs_travel_without_a_key(spark, monkeypatch, unit):
     """Only runs whose text is still to be compared need their key; the spans tell how many have one."""
 
