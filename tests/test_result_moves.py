@@ -28,3 +28,15 @@ def test_busy_locations_give_the_same_results(spark):
     spread = E.locate_distinct_results(serp, facts, tenants, most=5).select(*columns)
     assert E.busy_locations(serp, 5).count() > 1
     assert sorted(map(str, spread.collect())) == sorted(map(str, expected.collect()))
+
+
+def test_listing_statistics_are_moved_before_the_leading_source_is_known(spark):
+    """One entry per source of the location, of which the result's leading source picks one."""
+    stats = spark.createDataFrame(
+        [("a", "X", "F", 2, 10.0, 4.5), ("a", "Y", "F", 1, None, 3.0), ("a", "Z", "T", 1, 7.0, 1.0), (None, "X", "F", 9, 9.0, 9.0)],
+        "id string, source string, is_competitor string, ct long, num_ratings double, overall_rating double",
+    )
+    results = spark.createDataFrame([(1, "a", "X"), (2, "a", "Y"), (3, "a", "Z"), (4, "b", "X"), (5, None, "X")], "id long, location_id string, lead string")
+    moved = E.attach_listing_stats(results.drop("lead"), stats).join(results.select("id", F.col("lead").alias("dom_src")), "id")
+    found = {r["id"]: (r["sum_srcs"], r["src_rating"], r["src_revs"]) for r in E.leading_source_stats(moved).collect()}
+    assert found == {1: (2, 4.5, 10.0), 2: (1, 3.0, None), 3: (0, 0.0, 0.0), 4: (0, 0.0, 0.0), 5: (0, 0.0, 0.0)}
