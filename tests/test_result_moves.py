@@ -40,3 +40,20 @@ def test_listing_statistics_are_moved_before_the_leading_source_is_known(spark):
     moved = E.attach_listing_stats(results.drop("lead"), stats).join(results.select("id", F.col("lead").alias("dom_src")), "id")
     found = {r["id"]: (r["sum_srcs"], r["src_rating"], r["src_revs"]) for r in E.leading_source_stats(moved).collect()}
     assert found == {1: (2, 4.5, 10.0), 2: (1, 3.0, None), 3: (0, 0.0, 0.0), 4: (0, 0.0, 0.0), 5: (0, 0.0, 0.0)}
+
+
+def exchanges(df, capsys) -> int:
+    df.explain()
+    return capsys.readouterr().out.count("Exchange hashpartitioning")
+
+
+def test_listings_are_moved_once_to_their_locations(spark, capsys):
+    listings = ScoringPlan.from_path(spark, data_dir("sf0.01")).t("source_listings")
+    assert exchanges(E.own_listings(listings).groupBy("id").count(), capsys) == 1
+
+
+def test_coverage_drops_repeated_listings_once(spark, capsys):
+    """One move makes the location's own listings distinct; those of the ranking come first."""
+    plan = ScoringPlan.from_path(spark, data_dir("sf0.01"))
+    ranked = exchanges(plan.location_source_rank, capsys)
+    assert exchanges(plan.coverage, capsys) <= ranked + 1
