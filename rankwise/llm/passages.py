@@ -1,15 +1,16 @@
 """Find the passages that earlier documents already contain.
 
 A window is a fixed number of consecutive symbols (bytes or words) of one document.
-The search has three steps, none of which moves whole texts between unrelated
+The search has four steps, none of which moves whole texts between unrelated
 documents:
 
 1. Every document is split into runs of windows that share their smallest inner
-   n-gram hash. Equal windows always share that hash, so they meet under one key.
-2. A run whose whole content occurred earlier is repeated as a whole. A run that
-   shares its key with different content may be repeated in part: only these runs
-   are sent on, with their text.
-3. An exact matcher decides each of their windows. It gets one key after the other, so it
+   n-gram hash. Equal windows always share that hash, so they meet under one key. Most
+   keys occur only once; only keys and ids are moved to find the others.
+2. A run whose whole content occurred earlier is repeated as a whole.
+3. A run that shares its key with different content may be repeated in part: only these
+   runs are sent on, with their text.
+4. An exact matcher decides each of their windows. It gets one key after the other, so it
    holds no more than the passages of one key.
 
 The first steps pre-aggregate inside every Arrow batch, so a passage that a third of
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 
 from rankwise.llm import arrays as A
 
+KEYS = "key long, doc_id long, known long"
 RUNS = "key long, content long, doc_id long, place long"
 PIECES = "key long, doc_id long, start int, n int, piece binary"
 SPANS = "doc_id long, start int, end int"
@@ -93,18 +95,66 @@ def _unpacked(place: int) -> tuple[int, int]:
     return place >> 32, (place & 0xFFFFFFFF) >> 2
 
 
-def _runs(windows: Windows) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _short(key: np.ndarray) -> np.ndarray:
+    """40 bits of a key: enough to tell most keys apart, and less to move."""
+    return (key >> np.uint64(24)).astype(np.int64)
+
+
+def _batch_runs(batch: pa.RecordBatch, windows: Windows) -> list[np.ndarray] | None:
+    """(row, start, windows, key, content, loops) of the runs of a batch of documents, None if it is empty."""
+    parts = []
+    for first, data, bounds in A.text_chunks(batch.column("text")):
+        document, *rest = window_runs(*symbols(data, bounds, windows.unit), windows.length, windows.gram)
+        parts.append((first + document, *rest))
+    return [np.concatenate(x) for x in zip(*parts, strict=True)] if parts else None
+
+
+def _keys(windows: Windows) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The short keys of all runs; ``known`` is the key of a run that has a partner in its own batch.
+
+    Of such partners only the first stands under their key, the others are dealt out evenly.
+    """
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.filter(batch.column("doc_id").is_valid())
-            ids = batch.column("doc_id").to_numpy()
-            parts = []
-            for first, data, bounds in A.text_chunks(batch.column("text")):
-                document, *rest = window_runs(*symbols(data, bounds, windows.unit), windows.length, windows.gram)
-                parts.append((ids[first + document], *rest))
-            if not parts:
+            found = _batch_runs(batch, windows)
+            if found is None:
+                continue
+            row, _, _, key, _, loops = found
+            doc, key = batch.column("doc_id").to_numpy()[row], _short(key)
+            order = np.lexsort((doc, key))
+            doc, key, loops = doc[order], key[order], loops[order] & windows.within
+            first = np.r_[True, key[1:] != key[:-1]][: len(key)]
+            known = loops | ~first | np.r_[~first[1:], False][: len(key)]
+            spread = _short(A.mix(doc.astype(np.uint64) * np.uint64(31) + key.astype(np.uint64)))
+            yield pa.RecordBatch.from_arrays([pa.array(np.where(first, key, spread)), pa.array(doc), pa.array(key, mask=~known)], names=["key", "doc_id", "known"])
+
+    return run
+
+
+def shared_keys(docs: DataFrame, windows: Windows) -> DataFrame:
+    """(doc_id, keys): the short keys of a document's runs that other runs have too, and perhaps a few more."""
+    others = F.count(F.lit(1)).over(Window.partitionBy("key")) > 1
+    keys = docs.select("doc_id", "text").mapInArrow(_keys(windows), KEYS).withColumn("others", others)
+    return keys.where("others or known is not null").groupBy("doc_id").agg(F.collect_set(F.coalesce("known", "key")).alias("keys"))
+
+
+def _runs(windows: Windows) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The runs of documents whose short keys are among the document's ``keys``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.filter(batch.column("keys").is_valid())
+            found = _batch_runs(batch, windows)
+            if found is None:
                 continue
-            doc, start, n, key, content, loops = (np.concatenate(x) for x in zip(*parts, strict=True))
+            keys = batch.column("keys")
+            # A short key and its row in the batch make one number.
+            wanted = keys.flatten().to_numpy() << 24 | np.repeat(np.arange(len(batch)), keys.value_lengths().to_numpy())
+            kept = np.isin(_short(found[3]) << 24 | found[0], wanted)
+            row, start, n, key, content, loops = (x[kept] for x in found)
+            doc = batch.column("doc_id").to_numpy()[row]
             order = np.lexsort((start, doc, content, key))
             doc, start, n, key, content, loops = (x[order] for x in (doc, start, n, key, content, loops))
             first = np.ones(len(doc), bool)
@@ -177,14 +227,14 @@ def repeated_spans(docs: DataFrame, windows: Windows, matcher: Callable[[Iterato
         earlier = F.col("doc_id") > F.first("doc_id").over(by_content)
     by_key = Window.partitionBy("key")
     runs = (
-        docs.select("doc_id", "text").mapInArrow(_runs(windows), RUNS)
+        docs.join(shared_keys(docs, windows), "doc_id", "left").mapInArrow(_runs(windows), RUNS)
         .withColumn("repeated", earlier | (F.col("place").bitwiseAND(1) == 1))
         .withColumn("shared", F.min("content").over(by_key) != F.max("content").over(by_key))
         .where(F.col("repeated") | F.col("shared") | (F.col("place").bitwiseAND(2) == 2))
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("place", F.when(~F.col("repeated"), F.col("key")).alias("key"))).alias("runs"))
     )
-    # Both joins are left joins, so that Spark shuffles the texts once and reuses the exchange.
+    # All joins with the texts are left joins, so that Spark shuffles the texts once and reuses the exchange.
     spans = (
         docs.join(runs, "doc_id", "left")
         .mapInArrow(_pieces(windows), PIECES)

@@ -124,6 +124,16 @@ def test_repeated_runs_travel_without_a_key(spark, monkeypatch, unit):
     assert found[2]["start"] == 0 < found[2]["end"]
 
 
+@pytest.mark.parametrize("within", [False, True])
+def test_runs_without_a_partner_are_not_moved(spark, within):
+    """Only keys that occur again are looked at closely, whether in another document or in the same one."""
+    own = [" ".join(f"w{doc}x{i}" for i in range(60)) for doc in range(4)]
+    docs = spark.createDataFrame([(0, own[0]), (1, own[1]), (2, f"{own[2]} {own[0]}"), (3, f"{own[3]} {own[3]}")], "doc_id long, text string")
+    windows = passages.Windows("words", 13, 5, within)
+    found = {r["doc_id"] for r in passages.shared_keys(docs.repartition(4, "doc_id"), windows).collect()}
+    assert {0, 2} <= found and 1 not in found and (3 in found or not within)
+
+
 def test_near_duplicates_are_grouped(documents):
     groups = {r["doc_id"]: r["group"] for r in N.near_duplicate_groups(documents).collect()}
     assert groups == {i: 1 if i <= 3 else i for i in range(1, 13)}
