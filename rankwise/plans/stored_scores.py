@@ -65,7 +65,7 @@ class StoredScores:
         def is_touched(industry: str) -> Column:
             return F.coalesce(F.col(industry), F.lit("")).isin(touched)
 
-        E.baseline_sums(self._plan(new, persist=False).located).write.mode("overwrite").parquet(
+        E.baseline_sums(E.locate_rated_results(new, profile, self.tables["tenants"])).write.mode("overwrite").parquet(
             f"{self.folder}/baseline_sums/delivery={delivery}"
         )
         if not touched:

@@ -57,3 +57,28 @@ def test_coverage_drops_repeated_listings_once(spark, capsys):
     plan = ScoringPlan.from_path(spark, data_dir("sf0.01"))
     ranked = exchanges(plan.location_source_rank, capsys)
     assert exchanges(plan.coverage, capsys) <= ranked + 1
+
+
+def test_baseline_sums_need_only_rated_results(spark):
+    """Results without a rating or a review count are not moved to their locations; repeated ones count once."""
+    columns = "id long, tenant_id long, location_code string, rank int, rating string, review_link_text string, url string, has_map boolean, google_places_link string"
+    reviews = "https://reviews.example/a"
+    results = spark.createDataFrame(
+        [
+            (1, 7, "A", 2, "0.50", "10", reviews, None, None),
+            (1, 7, "A", 2, "0.50", "10", reviews, None, None),
+            (2, 7, "B", 4, "1.00", "30", reviews, False, None),
+            (3, 7, "A", 9, "", "10", reviews, None, None),
+            (4, 7, "A", 9, "0.50", None, reviews, None, None),
+            (5, 7, "A", 9, "4.5", "10", reviews, True, None),
+            (6, 7, "A", 9, "4.5", "10", reviews, None, "https://maps.places.example/x"),
+            (7, 8, "C", 5, "0.80", "20", reviews, None, None),
+        ],
+        columns,
+    )
+    locations = spark.createDataFrame([("7_A", 7, "A", "a", "http://a.example", "US", "dental")], "id string, tenant_id long, code string, name string, web string, country string, industry string")
+    tenants = spark.createDataFrame([(7, "dental")], "id long, industry string")
+    rated = E.locate_rated_results(results, E.location_profile(locations, tenants), tenants)
+    assert sorted(r["id"] for r in rated.collect()) == [1, 2, 7]
+    found = {r["industry"]: (r["domain"], r["ct"], r["sum_rank"], r["sum_rating"], r["sum_reviews"]) for r in E.baseline_sums(rated).collect()}
+    assert found == {"dental": ("reviews.example", 2, 6.0, 1.5, 40.0), None: ("reviews.example", 1, 5.0, 0.8, 20.0)}
